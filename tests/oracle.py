@@ -23,7 +23,7 @@ def _norm(df: pd.DataFrame) -> list[tuple]:
     for rec in df.itertuples(index=False):
         out = []
         for v in rec:
-            if v is None or (isinstance(v, float) and math.isnan(v)):
+            if v is None or v is pd.NA or v is pd.NaT or (isinstance(v, float) and math.isnan(v)):
                 out.append(None)
             elif isinstance(v, float):
                 out.append(float(v))
