@@ -223,8 +223,12 @@ SUBSET_TISSUE = "whole blood"
 
 def subset_samples(spark: SparkSession, root: str) -> DataFrame:
     """Cells and covariates of the whole-blood samples only."""
-    ids = read_table(spark, root, "pheno").where(F.col("tissue") == SUBSET_TISSUE).select("sample_id")
+    from methyloom.session import scratch_path
+    pheno = read_table(spark, root, "pheno")
+    ids = pheno.where(F.col("tissue") == SUBSET_TISSUE).select("sample_id")
     raw = read_table(spark, root, "beta_values").join(ids, "sample_id", "left_semi")
+    kept_pheno = pheno.join(C.sample_ids(raw), "sample_id", "left_semi")
+    kept_pheno.write.mode("overwrite").parquet(scratch_path(spark, "subset-pheno"))
     return C.clean_cells(raw)
 
 

@@ -9,6 +9,20 @@ CASES = [
     (J.impute_zero, J.IMPUTE_ZERO_SQL),
     (J.filter_missingness, J.FILTER_MISSINGNESS_SQL),
     (J.select_top_mad, J.SELECT_TOP_MAD_SQL),
+    (J.dataset_shape, J.DATASET_SHAPE_SQL),
+    (J.missingness_report, J.MISSINGNESS_REPORT_SQL),
+    (J.beta_distribution, J.BETA_DISTRIBUTION_SQL),
+    (J.probe_coverage_by_platform, J.PROBE_COVERAGE_BY_PLATFORM_SQL),
+    (J.sex_probe_share, J.SEX_PROBE_SHARE_SQL),
+    (J.keep_autosomal, J.KEEP_AUTOSOMAL_SQL),
+    (J.drop_snp_probes, J.DROP_SNP_PROBES_SQL),
+    (J.subset_samples, J.SUBSET_SAMPLES_SQL),
+    (J.set_background, J.SET_BACKGROUND_SQL),
+    (J.combine_cohorts, J.COMBINE_COHORTS_SQL),
+    (J.external_validation_set, J.EXTERNAL_VALIDATION_SET_SQL),
+    (J.mask_outliers, J.MASK_OUTLIERS_SQL),
+    (J.list_ids, J.LIST_IDS_SQL),
+    (J.validate_beta_values, J.VALIDATE_BETA_VALUES_SQL),
 ]
 
 
