@@ -32,3 +32,68 @@ def select_top_mad(cells: DataFrame, n: int | None = 300000) -> DataFrame:
     """(probe_id, mad, rank) of the n probes with the largest mean absolute
     deviation."""
     return rank_scores(probe_mad(cells), "mad", n).select("probe_id", "mad", "rank")
+
+
+def undirected_edges(knn: DataFrame) -> DataFrame:
+    """(a, b) with a < b for every pair where either is among the other's
+    nearest neighbours; each edge once."""
+    return knn.select(F.least("sample_id", "neighbor_id").alias("a"),
+                      F.greatest("sample_id", "neighbor_id").alias("b")).distinct()
+
+
+def select_spectral(cells: DataFrame, knn: DataFrame, n: int | None) -> DataFrame:
+    """(probe_id, score, rank): score = 1 − Σ_edges 2·f_a·f_b ÷ Σ_a d_a·f_a²
+    over the sample graph with unit weights; smaller is smoother.
+
+    Work is edges × probes (the graph is sparse: at most k edges per sample
+    each way), computed by joins and grouped sums."""
+    edges = undirected_edges(knn)
+    degree = (edges.select(F.col("a").alias("sample_id")).unionAll(edges.select(F.col("b").alias("sample_id")))
+              .groupBy("sample_id").agg(F.count("*").alias("deg")))
+    vals = cells.select("sample_id", "probe_id", "beta")
+    fa = vals.withColumnRenamed("sample_id", "a").withColumnRenamed("beta", "fa")
+    fb = vals.withColumnRenamed("sample_id", "b").withColumnRenamed("beta", "fb")
+    num = (edges.join(fa, "a").join(fb, ["b", "probe_id"])
+           .groupBy("probe_id").agg(F.sum(F.lit(2.0) * F.col("fa") * F.col("fb")).alias("_num")))
+    den = (vals.join(degree, "sample_id")
+           .groupBy("probe_id").agg(F.sum(F.col("deg") * F.col("beta") * F.col("beta")).alias("_den")))
+    scores = den.join(num, "probe_id", "left").select(
+        "probe_id", (F.lit(1.0) - F.try_divide(F.coalesce("_num", F.lit(0.0)), F.col("_den"))).alias("score"))
+    return rank_scores(scores.where(F.col("score").isNotNull()), "score", n, descending=False).select(
+        "probe_id", "score", "rank")
+
+
+def feature_vectors(matrix: DataFrame) -> DataFrame:
+    """(sample_id, features): element i is the beta of the probe of rank i,
+    NULL when the sample lacks it; every vector has one element per rank.
+
+    One sample's vector is bounded by the probe count of the array design."""
+    n_probes = matrix.select("probe_id").distinct().agg(F.count("*").alias("_n"))
+    per = matrix.groupBy("sample_id").agg(
+        F.map_from_entries(F.collect_list(F.struct(F.col("rank").cast("int"), F.col("beta").cast("double"))))
+        .alias("_m"))
+    return per.crossJoin(F.broadcast(n_probes)).select(
+        "sample_id",
+        F.transform(F.sequence(F.lit(1), F.col("_n").cast("int")), lambda i: F.element_at("_m", i)).alias("features"))
+
+
+def probe_correlations(cells: DataFrame) -> DataFrame:
+    """(i, j, s): Pearson correlation of every ordered pair of the given
+    probes over samples observing both (NULL when undefined).  Meant for a
+    short probe list: the pairs are probes² per sample."""
+    obs = cells.where(F.col("beta").isNotNull()).select("sample_id", "probe_id", "beta")
+    a = obs.select("sample_id", F.col("probe_id").alias("i"), F.col("beta").alias("x"))
+    b = obs.select("sample_id", F.col("probe_id").alias("j"), F.col("beta").alias("y"))
+    r = a.join(b, "sample_id").groupBy("i", "j").agg(F.corr("x", "y").alias("s"))
+    return r.withColumn("s", F.when(~F.isnan("s"), F.col("s")))
+
+
+def similarity_to_distance(sims: DataFrame, i: str = "i", j: str = "j", s: str = "s") -> DataFrame:
+    """D(i, j) = 1 − (s(i, j) + s(j, i)) ÷ 2 over every ordered pair of the
+    id set; NULL when either similarity is NULL or absent."""
+    ids = sims.select(F.col(i).alias("_id")).union(sims.select(F.col(j).alias("_id"))).distinct()
+    pairs = ids.select(F.col("_id").alias("i")).crossJoin(ids.select(F.col("_id").alias("j")))
+    fwd = sims.select(F.col(i).alias("i"), F.col(j).alias("j"), F.col(s).alias("_s1"))
+    rev = sims.select(F.col(j).alias("i"), F.col(i).alias("j"), F.col(s).alias("_s2"))
+    return (pairs.join(fwd, ["i", "j"], "left").join(rev, ["i", "j"], "left")
+            .select("i", "j", (F.lit(1.0) - (F.col("_s1") + F.col("_s2")) / F.lit(2.0)).alias("distance")))
