@@ -97,3 +97,14 @@ def similarity_to_distance(sims: DataFrame, i: str = "i", j: str = "j", s: str =
     rev = sims.select(F.col(j).alias("i"), F.col(i).alias("j"), F.col(s).alias("_s2"))
     return (pairs.join(fwd, ["i", "j"], "left").join(rev, ["i", "j"], "left")
             .select("i", "j", (F.lit(1.0) - (F.col("_s1") + F.col("_s2")) / F.lit(2.0)).alias("distance")))
+
+
+def select_on_train_val(cells: DataFrame, splits: DataFrame, n: int | None) -> DataFrame:
+    """(sample_id, split, probe_id, beta, rank): probes ranked by mean
+    absolute deviation over train and validation samples only, kept for
+    samples of every split, so test values never move the selection."""
+    labelled = cells.join(splits.select("sample_id", "split"), "sample_id")
+    fit = labelled.where(F.col("split").isin("train", "val"))
+    ranked = select_top_mad(fit, n)
+    return labelled.join(ranked.select("probe_id", "rank"), "probe_id").select(
+        "sample_id", "split", "probe_id", "beta", F.col("rank").cast("long"))

@@ -143,3 +143,15 @@ SELECT p.i, p.j, 1 - (CASE WHEN isnan(x.s) THEN NULL ELSE x.s END + CASE WHEN is
        AS distance
 FROM pairs p LEFT JOIN sim x ON x.i = p.i AND x.j = p.j LEFT JOIN sim y ON y.i = p.j AND y.j = p.i
 """
+
+
+def select_features_train_val(spark: SparkSession, root: str, n: int | None = TOP_N) -> DataFrame:
+    """Most variable probes chosen on train and validation samples only,
+    applied to every split of the mean-imputed matrix."""
+    from methyloom.operators import matrix as M
+    from methyloom.plans.pheno_jobs import split_train_val_test
+    filled = M.impute_mean(C.to_grid(load_cells(spark, root)))
+    splits = split_train_val_test(spark, root)
+    return S.select_on_train_val(filled, splits, n)
+
+
