@@ -155,3 +155,47 @@ def remove_failed(cells: DataFrame, issues: DataFrame, flags: DataFrame) -> Data
     bad_probes = flags.where(F.col("entity") == "probe").select("cohort", F.col("id").alias("probe_id")).distinct()
     return (cells.join(bad_arrays, "sample_id", "left_anti")
             .join(bad_probes, ["cohort", "probe_id"], "left_anti"))
+
+
+def _median_and_mad(per_array: DataFrame, metric: str) -> DataFrame:
+    """(cohort, <metric>_med, <metric>_mad): cohort median of a per-array
+    metric and the median absolute deviation about it."""
+    med = per_array.groupBy("cohort").agg(F.percentile(metric, 0.5).alias(f"{metric}_med"))
+    dev = per_array.join(med, "cohort").groupBy("cohort").agg(
+        F.percentile(F.abs(F.col(metric) - F.col(f"{metric}_med")), 0.5).alias(f"{metric}_mad"))
+    return med.join(dev, "cohort")
+
+
+def signal_route_qc(cells: DataFrame, summaries: DataFrame, detection_cutoff: float = 1e-7,
+                    min_beads: int = MIN_BEADS, max_poor: float = 0.05, n_mad: float = 3.0) -> tuple[DataFrame, DataFrame]:
+    """(kept arrays (sample_id, cohort), dropped probes (cohort, probe_id)).
+
+    An array goes when over ``max_poor`` of its cells are poor (detection p
+    above the cut-off or too few beads), when its bisulfite1 control lies
+    below the cohort median − n_mad·MAD, or when its mean log2 total
+    intensity or mean beta lies beyond n_mad·MAD of the cohort median.  A
+    probe goes when over ``max_poor`` of its cells on the kept arrays of its
+    cohort are poor."""
+    poor = (F.coalesce(F.col("detection_p") > F.lit(detection_cutoff), F.lit(False))
+            | (F.col("n_beads") < F.lit(min_beads))).cast("double")
+    c = cells.select("sample_id", "cohort", "probe_id", poor.alias("_poor"),
+                     safe_log2(F.col("meth") + F.col("unmeth")).alias("_lt"), F.col("beta"))
+    per = c.groupBy("sample_id", "cohort").agg(
+        F.avg("_poor").alias("poor_share"), F.avg("_lt").alias("mean_log2"), F.avg("beta").alias("mean_beta"))
+    bis = summaries.where(F.col("summary") == "bisulfite1").select("sample_id", F.col("value").alias("bisulfite1"))
+    per = per.join(bis, "sample_id", "left")
+    stats = (_median_and_mad(per, "bisulfite1").join(_median_and_mad(per, "mean_log2"), "cohort")
+             .join(_median_and_mad(per, "mean_beta"), "cohort"))
+    j = per.join(stats, "cohort")
+
+    def beyond(m):
+        return F.coalesce(F.abs(F.col(m) - F.col(f"{m}_med")) > F.lit(n_mad) * F.col(f"{m}_mad"), F.lit(False))
+
+    low_bis = F.coalesce(F.col("bisulfite1") < F.col("bisulfite1_med") - F.lit(n_mad) * F.col("bisulfite1_mad"),
+                         F.lit(False))
+    drop = (F.col("poor_share") > F.lit(max_poor)) | low_bis | beyond("mean_log2") | beyond("mean_beta")
+    kept = j.where(~drop).select("sample_id", "cohort")
+    probe_poor = (c.join(kept.select("sample_id"), "sample_id", "left_semi")
+                  .groupBy("cohort", "probe_id").agg(F.avg("_poor").alias("_s")))
+    dropped = probe_poor.where(F.col("_s") > F.lit(max_poor)).select("cohort", "probe_id")
+    return kept, dropped

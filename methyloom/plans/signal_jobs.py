@@ -113,7 +113,7 @@ def idat_intensities(spark: SparkSession, root: str) -> DataFrame:
     from methyloom.sources.landing import other_entries
     other_entries(s.files).write.mode("overwrite").parquet(f"{path}/other_entries")
     return spark.read.parquet(f"{path}/intensities").select(
-        "sample_id", "address", "red", "green", "n_beads")
+        F.col("sample_id").cast("string"), "address", "red", "green", "n_beads")
 
 
 IDAT_INTENSITIES_SQL = f"""
@@ -384,3 +384,36 @@ def resume_qc(spark: SparkSession, shares_path: str, thresholds: dict | None = N
 
 
 QC_CHECKPOINT_RESUME_SQL = QC_FAILURE_RATES_SQL
+
+
+def qc_filter_signals(spark: SparkSession, root: str) -> DataFrame:
+    """QC of the background-correction route: poor arrays dropped by cell
+    quality, bisulfite control and distribution outliers, then poor probes;
+    returns the kept signals."""
+    s = ScannerInputs(spark, root)
+    cells = s.cells()
+    kept, dropped = Q.signal_route_qc(cells, G.control_summaries(s.intens, s.platforms, s.manifest))
+    return (cells.join(kept.select("sample_id"), "sample_id", "left_semi")
+            .join(dropped, ["cohort", "probe_id"], "left_anti")
+            .select("sample_id", "probe_id", "meth", "unmeth"))
+
+
+QC_FILTER_SIGNALS_SQL = f"""
+WITH {SIGNALS_CTE}, {CONTROL_CTE},
+c AS (SELECT *, CASE WHEN coalesce(detection_p > 1e-7, false) OR n_beads < 3 THEN 1.0 ELSE 0.0 END AS poor,
+             CASE WHEN meth + unmeth > 0 THEN log2(meth + unmeth) END AS lt FROM cells),
+per AS (SELECT c.sample_id, c.cohort, avg(poor) AS poor_share, avg(lt) AS ml, avg(beta) AS mb, max(b.value) AS bis
+        FROM c LEFT JOIN (SELECT sample_id, value FROM sv WHERE summary = 'bisulfite1') b USING (sample_id)
+        GROUP BY c.sample_id, c.cohort),
+med AS (SELECT cohort, median(bis) AS bm, median(ml) AS lm, median(mb) AS mm FROM per GROUP BY cohort),
+mad AS (SELECT cohort, median(abs(bis - bm)) AS bd, median(abs(ml - lm)) AS ld, median(abs(mb - mm)) AS md
+        FROM per JOIN med USING (cohort) GROUP BY cohort),
+kept AS (SELECT sample_id, cohort FROM per JOIN med USING (cohort) JOIN mad USING (cohort)
+         WHERE NOT (poor_share > 0.05 OR coalesce(bis < bm - 3 * bd, false)
+                    OR coalesce(abs(ml - lm) > 3 * ld, false) OR coalesce(abs(mb - mm) > 3 * md, false))),
+bad AS (SELECT cohort, probe_id FROM c WHERE sample_id IN (SELECT sample_id FROM kept)
+        GROUP BY cohort, probe_id HAVING avg(poor) > 0.05)
+SELECT sample_id, probe_id, meth, unmeth FROM c
+WHERE sample_id IN (SELECT sample_id FROM kept)
+  AND NOT EXISTS (SELECT 1 FROM bad WHERE bad.cohort = c.cohort AND bad.probe_id = c.probe_id)
+"""

@@ -22,6 +22,7 @@ CASES = [
     (J.apply_qc, J.APPLY_QC_SQL),
     (J.qc_issue_summary, J.QC_ISSUE_SUMMARY_SQL),
     (J.qc_checkpoint_resume, J.QC_CHECKPOINT_RESUME_SQL),
+    (J.qc_filter_signals, J.QC_FILTER_SIGNALS_SQL),
 ]
 
 
