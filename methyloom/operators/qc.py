@@ -64,6 +64,26 @@ def flag_shares(shares: DataFrame, thresholds: dict | None = None) -> DataFrame:
             .select("cohort", "entity", "id", F.col("_r.issue").alias("issue"), F.col("_r.share").alias("share")))
 
 
+def flag_shares_by_cohort(shares: DataFrame, params: DataFrame) -> DataFrame:
+    """Like ``flag_shares`` with each cohort's own four thresholds (columns
+    of ``params``, keyed by cohort)."""
+    j = shares.join(params.select("cohort", "p_detection_samples", "p_beadnum_samples", "p_detection_cpgs",
+                                  "p_beadnum_cpgs"), "cohort", "left")
+    is_sample = F.col("entity") == "sample"
+    d = DEFAULT_THRESHOLDS
+    t_det = F.when(is_sample, F.coalesce("p_detection_samples", F.lit(d["p_detection_samples"]))).otherwise(
+        F.coalesce("p_detection_cpgs", F.lit(d["p_detection_cpgs"])))
+    t_bead = F.when(is_sample, F.coalesce("p_beadnum_samples", F.lit(d["p_beadnum_samples"]))).otherwise(
+        F.coalesce("p_beadnum_cpgs", F.lit(d["p_beadnum_cpgs"])))
+    rows = F.explode(F.array(
+        F.struct(F.lit(ISSUE_DETECTION).alias("issue"), F.col("detection_share").alias("share"),
+                 (F.col("detection_share") > t_det).alias("hit")),
+        F.struct(F.lit(ISSUE_BEADS).alias("issue"), F.col("beadnum_share").alias("share"),
+                 (F.col("beadnum_share") > t_bead).alias("hit"))))
+    return (j.select("cohort", "entity", "id", rows.alias("_r")).where(F.col("_r.hit"))
+            .select("cohort", "entity", "id", F.col("_r.issue").alias("issue"), F.col("_r.share").alias("share")))
+
+
 def recorded_sex(geo_sheet: DataFrame, file_map: DataFrame, clinical: DataFrame) -> DataFrame:
     """(name, recorded_raw) linking array names to the sex on their sheets:
     public-series names through the accession before the first `_`,
@@ -81,7 +101,13 @@ def recorded_sex(geo_sheet: DataFrame, file_map: DataFrame, clinical: DataFrame)
     return geo.unionByName(tcga)
 
 
-def predict_sex(signals: DataFrame, sexes: DataFrame, cutoff: float = -2.0, sd_mult: float = 5.0) -> DataFrame:
+def predict_sex_by_cohort(signals: DataFrame, sexes: DataFrame, params: DataFrame) -> DataFrame:
+    """``predict_sex`` with each cohort's sex_cutoff and sex_sd."""
+    return predict_sex(signals, sexes, params=params.select("cohort", "sex_cutoff", "sex_sd"))
+
+
+def predict_sex(signals: DataFrame, sexes: DataFrame, cutoff: float = -2.0, sd_mult: float = 5.0,
+                params: DataFrame | None = None) -> DataFrame:
     """(sample_id, cohort, xy_diff, predicted, recorded, mismatch, outlier).
 
     xy_diff is the median log2(M + U) over chrY probes minus that over chrX
@@ -94,7 +120,14 @@ def predict_sex(signals: DataFrame, sexes: DataFrame, cutoff: float = -2.0, sd_m
           .groupBy("sample_id", "cohort").agg(
               (F.percentile(F.when(F.col("chrom") == "chrY", cn), 0.5)
                - F.percentile(F.when(F.col("chrom") == "chrX", cn), 0.5)).alias("xy_diff")))
-    pred = xy.withColumn("predicted", F.when(F.col("xy_diff") < F.lit(cutoff), F.lit("F")).otherwise(F.lit("M")))
+    if params is not None:
+        xy = xy.join(params, "cohort", "left")
+        cut = F.coalesce(F.col("sex_cutoff"), F.lit(cutoff))
+        mult = F.coalesce(F.col("sex_sd"), F.lit(sd_mult))
+    else:
+        cut, mult = F.lit(cutoff), F.lit(sd_mult)
+    xy = xy.withColumn("_cut", cut).withColumn("_mult", mult)
+    pred = xy.withColumn("predicted", F.when(F.col("xy_diff") < F.col("_cut"), F.lit("F")).otherwise(F.lit("M")))
     key = F.when(F.col("sample_id").startswith("GSM"), F.substring_index("sample_id", "_", 1)).otherwise(
         F.col("sample_id"))
     pred = pred.withColumn("key", key).withColumn("kind", F.when(F.col("sample_id").startswith("GSM"), "geo")
@@ -106,7 +139,7 @@ def predict_sex(signals: DataFrame, sexes: DataFrame, cutoff: float = -2.0, sd_m
     return out.select(
         "sample_id", "cohort", "xy_diff", "predicted", "recorded",
         (F.col("recorded").isin("M", "F") & (F.col("recorded") != F.col("predicted"))).alias("mismatch"),
-        F.coalesce(F.abs(F.col("xy_diff") - F.col("_mu")) > F.lit(sd_mult) * F.col("_sd"),
+        F.coalesce(F.abs(F.col("xy_diff") - F.col("_mu")) > F.col("_mult") * F.col("_sd"),
                    F.lit(False)).alias("outlier"))
 
 
