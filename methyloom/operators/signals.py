@@ -43,13 +43,19 @@ def array_files(files: DataFrame) -> DataFrame:
 def intensities(files: DataFrame, records: DataFrame) -> DataFrame:
     """(sample_id, cohort, address, red, green, n_beads): one row per complete
     array and address present in both of its files; n_beads is the smaller
-    count of the two.
+    count of the two."""
+    return intensities_of(array_files(files), records)
+
+
+def intensities_of(paths: DataFrame, records: DataFrame) -> DataFrame:
+    """Intensities of the arrays whose two files are listed in ``paths``
+    (path, sample_id, cohort, channel).
 
     Repeated records need no separate distinct pass: the channel values are
     taken with max and the bead count with min, which a copy cannot change.
     """
     recs = records.select("path", "address", "mean_intensity", "n_beads")
-    tagged = recs.join(array_files(files), "path")
+    tagged = recs.join(paths, "path")
     return (tagged.groupBy("sample_id", "address").agg(
         F.max("cohort").alias("cohort"),
         F.max(F.when(F.col("channel") == "Red", F.col("mean_intensity"))).alias("red"),
