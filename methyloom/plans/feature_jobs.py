@@ -11,7 +11,7 @@ from methyloom.operators import grouped as G
 from methyloom.operators import neighbors as N
 from methyloom.operators import selection as S
 from methyloom.plans.matrix_jobs import CELLS_CTE, load_cells
-from methyloom.session import scratch_path
+from methyloom.session import reuse_written
 from methyloom.sources.tables import read_table
 
 KNN_K = 5
@@ -82,16 +82,20 @@ def build_feature_matrix(cells: DataFrame, pheno: DataFrame, t_probe: float | No
     return matrix, ranked
 
 
-def impute_select_features(spark: SparkSession, root: str) -> DataFrame:
+def impute_select_features(spark: SparkSession, root: str, n: int | None = TOP_N) -> DataFrame:
     """Feature matrix: sparse probes and samples dropped, gaps filled from
     nearest samples within each disease group, most variable probes kept.
-    The matrix and the ordered probe list are written as tables."""
-    matrix, ranked = build_feature_matrix(load_cells(spark, root), read_table(spark, root, "pheno"))
-    path = scratch_path(spark, "features")
-    ranked.write.mode("overwrite").parquet(f"{path}/probes")
-    spark.read.parquet(f"{path}/probes").join(
-        matrix.drop("rank"), "probe_id").select("sample_id", "probe_id", "beta", "rank").write.mode(
-        "overwrite").parquet(f"{path}/matrix")
+    The matrix and the ordered probe list are written as tables once per
+    session and folder; the jobs built on the matrix read those tables."""
+
+    def build(path: str) -> None:
+        matrix, ranked = build_feature_matrix(load_cells(spark, root), read_table(spark, root, "pheno"), n=n)
+        ranked.write.mode("overwrite").parquet(f"{path}/probes")
+        spark.read.parquet(f"{path}/probes").join(
+            matrix.drop("rank"), "probe_id").select("sample_id", "probe_id", "beta", "rank").write.mode(
+            "overwrite").parquet(f"{path}/matrix")
+
+    path = reuse_written(spark, f"features|{root}|{n}", build)
     return spark.read.parquet(f"{path}/matrix")
 
 

@@ -54,3 +54,19 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Reliable checkpoint: survives the loss of executors, unlike a local one."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def reuse_written(spark: SparkSession, key: str, build) -> str:
+    """Path of a table derived once per session: the first call runs
+    ``build(path)`` to write it below the checkpoint root and records the
+    path in the session's settings; later calls with the same key (same
+    inputs and parameters) read that table instead of deriving it again."""
+    import hashlib
+    setting = "methyloom.derived." + hashlib.sha1(key.encode()).hexdigest()[:16]
+    path = spark.conf.get(setting, None)
+    if path:
+        return path
+    path = scratch_path(spark, "derived")
+    build(path)
+    spark.conf.set(setting, path)
+    return path
