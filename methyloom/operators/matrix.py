@@ -83,3 +83,19 @@ def set_background(cells: DataFrame, listed: DataFrame) -> DataFrame:
         .select("sample_id", "probe_id",
                 F.when(F.col("_listed"), F.col("_bg")).otherwise(F.col("beta")).alias("beta"))
     )
+
+
+def assemble_dataset(cells: DataFrame, pheno: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(cells, pheno, checks) of the samples present on both sides.  The
+    checks row counts what the long table must never hold: repeated
+    (sample_id, probe_id) pairs, NaN betas and cells of samples without
+    covariates before trimming."""
+    ids = cells.select("sample_id").distinct().join(pheno.select("sample_id"), "sample_id", "left_semi")
+    kept_cells = cells.join(ids, "sample_id", "left_semi")
+    kept_pheno = pheno.join(ids, "sample_id", "left_semi")
+    repeats = cells.groupBy("sample_id", "probe_id").count().where(F.col("count") > 1).agg(
+        F.count("*").alias("repeated_pairs"))
+    nans = cells.agg(F.count(F.when(F.isnan("beta"), 1)).alias("nan_cells"))
+    orphans = cells.join(pheno.select("sample_id"), "sample_id", "left_anti").agg(
+        F.count("*").alias("cells_without_pheno"))
+    return kept_cells, kept_pheno, repeats.crossJoin(nans).crossJoin(orphans)

@@ -91,3 +91,14 @@ def concat_sheets(a: DataFrame, b: DataFrame, tag_a: str = "A", tag_b: str = "B"
     shared = [c for c in a.columns if c in b.columns]
     return (a.select(*shared).withColumn("source", F.lit(tag_a))
             .unionByName(b.select(*shared).withColumn("source", F.lit(tag_b))))
+
+
+def select_covariates(sheet: DataFrame, keep: list[str], renames: dict[str, str] | None = None,
+                      keys: tuple[str, ...] = ("Basename", "AccNum", "disease")) -> DataFrame:
+    """The key columns present plus the listed covariates, optionally renamed;
+    index columns left by spreadsheet exports (``Unnamed: …``) are dropped.
+    Names may hold dots, colons or spaces, so every column is quoted."""
+    renames = renames or {}
+    wanted = [k for k in keys if k in sheet.columns] + [c for c in keep if c in sheet.columns and c not in keys]
+    wanted = [c for c in wanted if not c.startswith("Unnamed:")]
+    return sheet.select(*[F.col(f"`{c}`").alias(renames.get(c, c)) for c in wanted])

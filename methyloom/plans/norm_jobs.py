@@ -156,15 +156,15 @@ def route_a(spark: SparkSession, root: str, per_cohort_params: bool) -> DataFram
     """Raw intensities to a QC-filtered, functionally normalised beta dataset
     (sample_id, probe_id, cohort, beta)."""
     s = ScannerInputs(spark, root)
-    cells = s.cells()
+    cells = s.stored_cells()
     params = cohort_parameters(spark, root, s.platforms)
     if per_cohort_params:
         flags = Q.flag_shares_by_cohort(Q.qc_shares(cells), params)
-        sex = Q.predict_sex_by_cohort(s.signals(), s.sexes(), params)
+        sex = Q.predict_sex_by_cohort(cells, s.sexes(), params)
     else:
         flags = Q.flag_shares(Q.qc_shares(cells))
-        sex = Q.predict_sex(s.signals(), s.sexes())
-    inten = Q.intensity_outliers(s.signals())
+        sex = Q.predict_sex(cells, s.sexes())
+    inten = Q.intensity_outliers(cells)
     ctl = Q.control_outliers(G.control_summaries(s.intens, s.platforms, s.manifest))
     issues = Q.array_issues(flags, sex, inten, ctl)
     path = scratch_path(spark, "route-a")
@@ -200,7 +200,7 @@ def mixture_bg_preprocess(spark: SparkSession, root: str, adjust_type2: bool = T
     """Route B: mixture background and dye correction, signal QC filter,
     beta, optional type II adjustment and outlier masking; per cohort."""
     s = ScannerInputs(spark, root)
-    cells = s.cells()
+    cells = s.stored_cells()
     kept, dropped = Q.signal_route_qc(cells, G.control_summaries(s.intens, s.platforms, s.manifest))
     path = scratch_path(spark, "route-b")
     kept.write.mode("overwrite").parquet(f"{path}/kept_arrays")

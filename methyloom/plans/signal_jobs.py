@@ -35,6 +35,15 @@ class ScannerInputs:
         neg = G.negative_control_stats(self.intens, self.platforms, self.manifest)
         return G.with_detection(G.with_ratios(self.signals()), neg)
 
+    def stored_cells(self) -> DataFrame:
+        """``cells()`` written once as a table and read back, for jobs that
+        use the signals in several branches of one plan."""
+        if not hasattr(self, "_stored"):
+            path = scratch_path(self.spark, "cells")
+            self.cells().write.mode("overwrite").parquet(path)
+            self._stored = self.spark.read.parquet(path)
+        return self._stored
+
     def sexes(self) -> DataFrame:
         r = self.spark, self.root
         return Q.recorded_sex(read_table(*r, "geo_sheet"), read_table(*r, "tcga_file_map"),
@@ -303,10 +312,10 @@ SELECT sample_id, cohort, summary, value, z, outlier FROM cout
 def qc_tables(spark: SparkSession, root: str) -> tuple[ScannerInputs, DataFrame, DataFrame, DataFrame]:
     """(inputs, cells, failure flags, array issues)."""
     s = ScannerInputs(spark, root)
-    cells = s.cells()
+    cells = s.stored_cells()
     flags = Q.flag_shares(Q.qc_shares(cells))
-    sex = Q.predict_sex(s.signals(), s.sexes())
-    inten = Q.intensity_outliers(s.signals())
+    sex = Q.predict_sex(cells, s.sexes())
+    inten = Q.intensity_outliers(cells)
     ctl = Q.control_outliers(G.control_summaries(s.intens, s.platforms, s.manifest))
     return s, cells, flags, Q.array_issues(flags, sex, inten, ctl)
 
@@ -391,7 +400,7 @@ def qc_filter_signals(spark: SparkSession, root: str) -> DataFrame:
     quality, bisulfite control and distribution outliers, then poor probes;
     returns the kept signals."""
     s = ScannerInputs(spark, root)
-    cells = s.cells()
+    cells = s.stored_cells()
     kept, dropped = Q.signal_route_qc(cells, G.control_summaries(s.intens, s.platforms, s.manifest))
     return (cells.join(kept.select("sample_id"), "sample_id", "left_semi")
             .join(dropped, ["cohort", "probe_id"], "left_anti")

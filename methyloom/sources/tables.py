@@ -22,3 +22,15 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Parquet scan of one table; projections and filters applied later are
     pushed into the scan by Catalyst."""
     return spark.read.parquet(table_path(root, name))
+
+
+def read_sheet(spark: SparkSession, path: str, header_line: int = 0) -> DataFrame:
+    """A clinical sheet in CSV with inferred types and `NA` as NULL.  With
+    ``header_line`` > 0 the lines before the header are skipped (sheets
+    exported with a title row)."""
+    if header_line <= 0:
+        return spark.read.csv(path, header=True, inferSchema=True, nullValue="NA")
+    # zipWithIndex numbers the lines of the file consecutively in file order.
+    lines = spark.read.text(path).rdd.zipWithIndex()
+    kept = lines.filter(lambda t: t[1] >= header_line).map(lambda t: t[0].value)
+    return spark.read.csv(kept, header=True, inferSchema=True, nullValue="NA")
