@@ -127,3 +127,16 @@ def test_box_least_squares_matches_enumeration():
             if best is None or obj < best[0]:
                 best = (obj, v)
         assert np.allclose(got, best[1], atol=1e-7)
+
+
+def test_batched_simplex_matches_single():
+    rng = np.random.default_rng(12)
+    gs, cs = [], []
+    for _ in range(15):
+        x = rng.uniform(0, 1, (25, 4))
+        y = x @ rng.dirichlet(np.ones(4)) * rng.uniform(0.3, 1.5) + rng.normal(0, 0.05, 25)
+        gs.append(x.T @ x)
+        cs.append(x.T @ y)
+    batch = V.simplex_nnls_batch(np.stack(gs), np.stack(cs))
+    for g, c, w in zip(gs, cs, batch):
+        assert np.allclose(w, V.simplex_nnls(g, c), atol=1e-7)
