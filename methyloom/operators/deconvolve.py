@@ -43,8 +43,11 @@ def reference_free(cells: DataFrame, k: int, rounds: int, path: str) -> tuple[Da
     """(proportions (sample_id, component, proportion), profiles (probe_id,
     component, beta)) after ``rounds`` alternating steps."""
     spark = cells.sparkSession
-    obs = cells.where(F.col("beta").isNotNull()).select("sample_id", "probe_id", "beta")
-    mu = initial_profiles(cells, k)
+    # The observed cells feed every round; they are written once.
+    cells.where(F.col("beta").isNotNull()).select("sample_id", "probe_id", "beta").write.mode(
+        "overwrite").parquet(f"{path}/observed")
+    obs = spark.read.parquet(f"{path}/observed")
+    mu = initial_profiles(obs, k)
     for r in range(rounds):
         eq_s = V.normal_equations(obs.join(mu, "probe_id"), ["sample_id"], "mu", "beta", k)
         omega = V.solve_groups(eq_s, ["sample_id"], k, "simplex").select("sample_id", F.col("w").alias("omega"))

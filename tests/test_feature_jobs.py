@@ -67,10 +67,11 @@ def to_long(x):
     return rows
 
 
-def test_knn_impute_matches_brute_force(spark):
+@pytest.mark.parametrize("prefilter", [1, 2, 10])
+def test_knn_impute_matches_brute_force(spark, prefilter):
     x = small_grid()
     df = spark.createDataFrame(to_long(x), "sample_id string, probe_id string, beta double")
-    got = N.knn_impute(df, k=3, sample_block=5, probe_blocks=3).toPandas()
+    got = N.knn_impute(df, k=3, prefilter=prefilter, sample_block=5, probe_blocks=3).toPandas()
     want = brute_knn_fill(x, 3)
     for r in got.itertuples():
         w = want[int(r.sample_id[1:]), int(r.probe_id[1:])]
