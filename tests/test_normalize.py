@@ -63,3 +63,30 @@ def test_read_sheet_skips_title_lines(spark, tmp_path):
     assert df.count() == 2 and dict(df.dtypes)["Age (years)"] == "double"
     out = select_covariates(df, ["Age (years)", "Unnamed: 0"], {"Age (years)": "age"})
     assert out.columns == ["disease", "age"]
+
+
+def test_adjusted_quantiles_remove_control_explained_shift(spark):
+    rng = np.random.default_rng(4)
+    n, nq, k = 12, 20, 3
+    base = np.linspace(100, 5000, nq)
+    s1 = rng.normal(0, 1, n)
+    s1 -= s1.mean()
+    group = np.where(np.arange(n) < 6, 0.0, 300.0)  # a planted group effect unrelated to the controls
+    rows, score_rows = [], []
+    for i in range(n):
+        for q in range(nq):
+            rows.append((f"a{i}", "c1", "II_M", q, float(base[q] + 800 * s1[i] + group[i] * (q / nq))))
+        score_rows.append((f"a{i}", "c1", [float(s1[i]), 0.0, 0.0]))
+    quant = spark.createDataFrame(rows, "sample_id string, cohort string, series string, qi int, value double")
+    scores = spark.createDataFrame(score_rows, "sample_id string, cohort string, scores array<double>")
+    n_pcs = spark.createDataFrame([("c1", 1)], "cohort string, n_pcs int")
+    adj = FN.adjusted_quantiles(quant, scores, n_pcs, k).toPandas().sort_values("sample_id")
+    mat = np.array([a for a in adj["adj"]])
+    before = np.array([[base[q] + 800 * s1[i] + group[i] * (q / nq) for q in range(nq)] for i in range(n)])
+    # The control-explained spread across arrays shrinks a lot ...
+    assert mat.std(axis=0).mean() < 0.2 * before.std(axis=0).mean()
+    # ... while the planted group difference survives.
+    top = nq - 1
+    ids = adj["sample_id"].str[1:].astype(int).to_numpy()
+    diff = mat[ids >= 6, top].mean() - mat[ids < 6, top].mean()
+    assert diff > 150
