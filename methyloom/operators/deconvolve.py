@@ -14,26 +14,24 @@ from pyspark.ml.clustering import BisectingKMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, functions as F
 
-from methyloom.operators import matrix as M
 from methyloom.operators import solvers as V
-from methyloom.operators.cells import to_grid
-from methyloom.operators.selection import feature_vectors
-
-
-def initial_profiles(cells: DataFrame, k: int, seed: int = 1) -> DataFrame:
-    """(probe_id, mu): mean beta of each probe within K sample clusters found
-    by bisecting k-means on mean-imputed sample vectors."""
-    filled = M.impute_mean(to_grid(cells))
-    order = filled.select("probe_id").distinct()
-    from pyspark.sql import Window
-    order = order.withColumn("rank", F.row_number().over(Window.orderBy("probe_id")))
-    vecs = feature_vectors(filled.join(order, "probe_id")).select(
-        "sample_id", array_to_vector(F.transform("features", lambda v: F.coalesce(v, F.lit(0.5)))).alias("f"))
-    model = BisectingKMeans(k=k, seed=seed, featuresCol="f", predictionCol="cluster").fit(vecs)
+
+
+def initial_profiles(cells: DataFrame, k: int, seed: int = 1, dims: int = 32) -> DataFrame:
+    """(probe_id, mu): mean beta of each probe within K sample clusters.
+    The clusters come from bisecting k-means on a random-projection sketch
+    of each sample (``dims`` coordinates), which keeps the clustering cheap
+    however many probes there are."""
+    from methyloom.operators.neighbors import projection_sketch
+    sketch = projection_sketch(cells, dims)
+    vecs = sketch.groupBy("sample_id").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("probe_id", "beta"))), lambda s: s["beta"]).alias("f"))
+    vecs = vecs.select("sample_id", array_to_vector("f").alias("f"))
+    model = BisectingKMeans(k=k, seed=seed, maxIter=10, featuresCol="f", predictionCol="cluster").fit(vecs)
     clusters = model.transform(vecs).select("sample_id", "cluster")
     means = cells.join(clusters, "sample_id").groupBy("probe_id", "cluster").agg(F.avg("beta").alias("m"))
     comps = cells.sparkSession.range(k).withColumnRenamed("id", "cluster")
-    grid = order.select("probe_id").crossJoin(F.broadcast(comps))
+    grid = cells.select("probe_id").distinct().crossJoin(F.broadcast(comps))
     full = grid.join(means, ["probe_id", "cluster"], "left").withColumn("m", F.coalesce("m", F.lit(0.5)))
     return full.groupBy("probe_id").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("cluster", "m"))), lambda s: s["m"]).alias("mu"))
