@@ -25,7 +25,7 @@ from methyloom.operators import qc as Q
 from methyloom.operators import signals as G
 from methyloom.operators.cohorts import mask_outliers
 from methyloom.plans.signal_jobs import ScannerInputs
-from methyloom.session import scratch_path
+from methyloom.session import reuse_written, scratch_path
 from methyloom.sources.tables import read_table
 
 FUNNORM_OFFSET = 100.0
@@ -35,11 +35,23 @@ def _signals_of(intens: DataFrame, s: ScannerInputs) -> DataFrame:
     return G.raw_signals(intens, s.platforms, s.manifest)
 
 
+def noob_corrected(spark: SparkSession, s: ScannerInputs) -> DataFrame:
+    """Background- and dye-corrected intensities of every complete array,
+    written once per session and folder and read by the jobs built on
+    them."""
+
+    def build(path: str) -> None:
+        NZ.dye_balance(NZ.noob(s.intens, s.platforms, s.manifest), s.platforms, s.manifest).write.mode(
+            "overwrite").parquet(path)
+
+    return spark.read.parquet(reuse_written(spark, f"noob|{s.root}", build))
+
+
 def normalize_noob(spark: SparkSession, root: str) -> DataFrame:
     """Per-array normal-exponential background and dye correction; returns
     corrected signals with beta per array and probe."""
     s = ScannerInputs(spark, root)
-    corrected = NZ.dye_balance(NZ.noob(s.intens, s.platforms, s.manifest), s.platforms, s.manifest)
+    corrected = noob_corrected(spark, s)
     return G.with_ratios(_signals_of(corrected, s)).select("sample_id", "probe_id", "meth", "unmeth", "beta")
 
 
@@ -110,7 +122,7 @@ def choose_control_pcs(spark: SparkSession, root: str) -> DataFrame:
     """Cross-validated residual of each number of control components per
     cohort, with the number chosen (qc_params, or the knee when -1)."""
     s = ScannerInputs(spark, root)
-    corrected = NZ.dye_balance(NZ.noob(s.intens, s.platforms, s.manifest), s.platforms, s.manifest)
+    corrected = noob_corrected(spark, s)
     k_max = FN.MAX_COMPONENTS
     scores, _, quantiles = _funnorm_inputs(s, corrected, k_max)
     path = scratch_path(spark, "control-pcs")
@@ -147,8 +159,7 @@ def normalize_functional(spark: SparkSession, root: str) -> DataFrame:
     """Functional normalisation of background-corrected signals, with the
     number of control components from qc_params or the residual knee."""
     s = ScannerInputs(spark, root)
-    corrected = NZ.dye_balance(NZ.noob(s.intens, s.platforms, s.manifest), s.platforms, s.manifest)
-    out = _functional(spark, s, corrected, None)
+    out = _functional(spark, s, noob_corrected(spark, s), None)
     return G.with_ratios(out, FUNNORM_OFFSET).select("sample_id", "probe_id", "meth", "unmeth", "beta")
 
 
