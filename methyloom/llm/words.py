@@ -13,6 +13,8 @@ import numpy as np
 
 WORD_GAP = r"[\x20\x09-\x0D]+"  # what separates two words, as a regular expression
 
+SEGMENT = 2**19
+
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 
@@ -31,12 +33,11 @@ def _byte_codes(seed: int) -> np.ndarray:
     return codes
 
 
-@lru_cache(4)
-def _powers(seed: int, size: int) -> tuple[np.ndarray, np.ndarray]:
+@lru_cache(1)
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of an odd number and of its inverse modulo 2**64."""
-    base = int(np.random.default_rng(seed + 1).integers(2**40, 2**62)) * 2 + 1
-    inverse = pow(base, -1, 2**64)
-    return tuple(np.cumprod(np.full(size, x, np.uint64)) for x in (base, inverse))
+    base = 0x5851F42D4C957F2D
+    return tuple(np.cumprod(np.full(size, x, np.uint64)) for x in (base, pow(base, -1, 2**64)))
 
 
 class Words:
@@ -60,12 +61,16 @@ class Words:
 
     def hashes(self, seed: int) -> np.ndarray:
         """A 64-bit hash of each word."""
-        if not len(self):
-            return np.zeros(0, np.uint64)
-        size = 1 << max(16, len(self.buffer).bit_length())
-        up, down = _powers(seed, size)
-        terms = _byte_codes(seed)[self._bytes] * up[: len(self._bytes)]
-        return mix(np.add.reduceat(terms, self.starts) * down[self.starts])
+        codes, out, at = _byte_codes(seed), np.empty(len(self), np.uint64), 0
+        while at < len(self):  # some 500 kB at a time, which bounds the memory for long texts
+            stop = int(np.searchsorted(self.starts, self.starts[at] + SEGMENT))
+            left, right = self.starts[at], self.ends[stop - 1]
+            up, down = _powers(max(2 * SEGMENT, 1 << int(right - left).bit_length()))
+            heads = self.starts[at:stop] - left
+            terms = codes[self._bytes[left:right]] * up[: right - left]
+            out[at:stop] = np.add.reduceat(terms, heads) * down[heads]
+            at = stop
+        return mix(out)
 
 
 def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
