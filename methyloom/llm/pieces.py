@@ -37,9 +37,9 @@ _PRIME = np.uint64(0x9E3779B97F4A7C15)
 class PieceModel:
     """The pieces of a SentencePiece model file with their probabilities.
 
-    Models made by merging pairs score their pieces 0, -1, -2, ... in the order of
-    merging; these ranks are turned into probabilities by Zipf's law.  Other
-    models score pieces by log probability.  ``temperature`` flattens (below 1) or
+    Models made by merging pairs score their pieces by whole numbers, 0, -1, -2, ... in
+    the order of merging; these ranks are turned into probabilities by Zipf's law.
+    Other models score pieces by log probability.  ``temperature`` flattens (below 1) or
     sharpens (above 1) the distribution.
     """
 
@@ -61,8 +61,8 @@ class PieceModel:
                 self.texts[i] = piece.replace(MARK, " ").encode()
                 normal.append((piece, i, model.get_score(i)))
         score = np.array([s for *_, s in normal])
-        if np.array_equal(np.sort(-score), np.arange(len(score))):
-            score = -np.log(10 - score)
+        if np.array_equal(score, np.round(score)):
+            score = -np.log(10 + np.minimum(-score, len(score)))
         self.longest = max(len(p) for p, *_ in normal)
         self.least = float(score.min()) * temperature - 2  # of a letter that no piece has
         keys = np.array([self._key(p) for p, *_ in normal], np.uint64)
