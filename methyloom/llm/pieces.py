@@ -7,8 +7,8 @@ draws the last piece, the one before it, and so on.  The random numbers
 come from the row's key and the position in the text, so a row is always cut the
 same way, on any machine and next to any other rows.
 
-No piece reaches from one word into the next, so words are filtered once per batch
-and shared by all their occurrences.
+No piece reaches from one word into the next, so a word is filtered once and
+shared by its occurrences.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,8 @@ MARK = "▁"  # how pieces write a space
 LITERAL = "\udc81"  # stands for that very character where a text contains it
 UNIT = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 FILTER = 2**20
-BATCH = 8_000_000  # letters whose words are filtered together
+BATCH = 2_000_000  # letters of text that are cut together
+KNOWN_WORDS = 100_000  # filtered words that a task remembers
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -69,6 +71,7 @@ class PieceModel:
         order = np.argsort(keys)
         self.keys, self.ids = keys[order], np.array([i for _, i, _ in normal], np.int64)[order]
         self.scores = score[order] * temperature
+        self._forget()
         self.maybe = np.zeros(FILTER, bool)
         self.maybe[(self.keys >> np.uint64(44)).astype(np.int64)] = True
 
@@ -139,9 +142,24 @@ class PieceModel:
         running[np.append(heads[1:], len(end)) - 1] = 1.0
         return start + sizes, length, piece, end + np.minimum(running, 1.0)
 
+    def _forget(self) -> None:
+        self.known: dict[str, int] = {}
+        self.ends = np.zeros(0, np.int64)
+        self.filtered = np.zeros(0, np.int8), np.zeros(0, np.int32), np.zeros(0)
+
+    def _filter_new(self, count: int) -> None:
+        """Append the lattices of the last ``count`` words to the known ones."""
+        letters = int(self.ends[-1]) if len(self.ends) else 0
+        ends, length, piece, running = self.lattice(list(islice(self.known, len(self.known) - count, None)))
+        self.ends = np.append(self.ends, ends + letters)
+        new = length.astype(np.int8), piece.astype(np.int32), running + letters
+        self.filtered = tuple(map(np.append, self.filtered, new))
+
     def encode(self, texts: list[str], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Sampled piece ids of all texts in one array, and where each text ends."""
-        known: dict[str, int] = {}
+        if len(self.known) > KNOWN_WORDS:
+            self._forget()
+        known, before = self.known, len(self.known)
         units, counts = [], []
         for text in texts:
             own = UNIT.findall(MARK + text.replace(MARK, LITERAL).replace(" ", MARK)) if text else []
@@ -149,7 +167,9 @@ class PieceModel:
             counts.append(len(own))
         if not units:
             return np.zeros(0, np.int32), np.zeros(len(texts), np.int64)
-        ends, length, piece, running = self.lattice(list(known))
+        if len(known) > before:
+            self._filter_new(len(known) - before)
+        ends, (length, piece, running) = self.ends, self.filtered
         begins = np.append(0, ends[:-1])
         units, counts = np.array(units), np.array(counts)
         place = np.arange(len(units)) - np.repeat(np.cumsum(counts) - counts, counts)

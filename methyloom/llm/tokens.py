@@ -29,7 +29,7 @@ from methyloom.sources.tables import read_table
 SEQUENCE = 2048
 BATCH = 512  # sequences in a record batch
 FILE_TOKENS = 16_000_000
-KNOWN_PIECES = 400_000  # encoded pieces that a task remembers
+KNOWN_PIECES = 300_000  # encoded pieces that a task remembers
 # A piece is a run of white space with the word after it.  Byte-level encoders of
 # this kind always split where white space follows a word, so pieces can be
 # encoded one by one, and each distinct piece only once.
@@ -41,6 +41,7 @@ class Encoder:
     """Encodes whole texts with a tokenizer file of the ``tokenizers`` library."""
 
     def __init__(self, path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
@@ -54,8 +55,10 @@ class Encoder:
             self.known = {}
         pieces = [PIECE.findall(x) for x in texts]
         new = list({x for some in pieces for x in some if x not in self.known})
-        for x, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[x] = np.array(found.ids, self.kind).tobytes()
+        for at in range(0, len(new), 2000):
+            some = new[at : at + 2000]
+            for x, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+                self.known[x] = np.array(found.ids, self.kind).tobytes()
         return [b"".join(map(self.known.__getitem__, some)) for some in pieces]
 
 

@@ -28,7 +28,7 @@ from methyloom.sources.tables import read_table
 
 DECAY = 0.7  # weight of each letter that a subsequence spans
 REACH = 6  # letters from the first to the last of a subsequence, at most
-SLOTS = 2**18
+SLOTS = 2**16
 STEPS = [(i, j) for i in range(1, REACH) for j in range(i + 1, REACH + 1)]
 OTHER = re.compile(r"[\W_]+")
 TEXTS_PER_CLASS = 4000
@@ -48,7 +48,7 @@ def subsequences(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             continue
         inside = owner[:n] == owner[j:]
         key = (letters[:n] * np.uint64(0x9E3779B97F4A7C15) + letters[i : i + n]) * np.uint64(0xC2B2AE3D27D4EB4F) + letters[j:]
-        key = (key * np.uint64(0x165667B19E3779F9))[inside] >> np.uint64(46)
+        key = (key * np.uint64(0x165667B19E3779F9))[inside] >> np.uint64(48)
         slots.append(key.astype(np.int64))
         weights.append(np.full(len(key), DECAY ** (j - 2)))
         owners.append(owner[:n][inside])
@@ -82,7 +82,7 @@ class Model:
                 continue
             _, at, back = np.unique(words.hashes(5), return_index=True, return_inverse=True)
             names = [plain(words.buffer[a:b]) for a, b in zip(words.starts[at].tolist(), words.ends[at].tolist())]
-            margin = np.concatenate([self.margins(names[i : i + 20_000]) for i in range(0, len(names), 20_000)])[back]
+            margin = np.concatenate([self.margins(names[i : i + 5_000]) for i in range(0, len(names), 5_000)])[back]
             full = np.flatnonzero(np.diff(words.first))
             found[some.start + full] = np.maximum(-2, np.maximum.reduceat(margin, words.first[full]))
             spelled, doc = spelled_out(words)
@@ -144,7 +144,7 @@ def train(texts: list[bytes], toxic: np.ndarray, seed: int = 0) -> Model:
     words of clean texts; words seen only in toxic texts, but not often enough
     to tell, are left out.  With one label only, every score is that label's.
     """
-    toxic = np.asarray(toxic)
+    toxic = np.asarray(toxic, np.int64)
     share = float(np.mean(toxic)) if len(toxic) else 0.0
     nothing = Model(np.zeros(SLOTS), -1.0, 0.0, 6.0 if share > 0.5 else -6.0)
     if share in (0.0, 1.0):
@@ -160,10 +160,11 @@ def train(texts: list[bytes], toxic: np.ndarray, seed: int = 0) -> Model:
             number = number[back]
             before = np.append(0, number[:-1])
             label = np.repeat(toxic[some], np.diff(words.first))
-            pairs.append(np.unique(np.stack([label, before, number]), axis=1))
+            pairs.append(np.unique(label << 62 | before << 31 | number))
     if not pairs:
         return nothing
-    (label, before, number), names = np.concatenate(pairs, axis=1).astype(np.int64), list(known)
+    pairs, names = np.unique(np.concatenate(pairs)), list(known)
+    label, before, number = pairs >> 62, pairs >> 31 & 0x7FFFFFFF, pairs & 0x7FFFFFFF
 
     def counts(term: np.ndarray, size: int) -> list[np.ndarray]:
         return [np.bincount(np.unique(before[label == x] << 32 | term[number[label == x]]) & 0xFFFFFFFF, minlength=size) for x in (1, 0)]
@@ -203,8 +204,8 @@ def train(texts: list[bytes], toxic: np.ndarray, seed: int = 0) -> Model:
         side = np.append(np.ones(len(insults)), -np.ones(len(picked)))
         cost = np.where(side > 0, 10 * np.sqrt(len(picked) / len(insults)), 10.0)
         w = _separate(similar([names[i] for i in np.append(insults, picked)]) @ root, side, cost)
-        model = Model(table @ (root @ w[:-1]), float(w[-1]), 1.0, 0.0)
-        margin = np.concatenate([model.margins([names[i] for i in usual[at : at + 20_000]]) for at in range(0, len(usual), 20_000)])
+        model = Model((table @ (root @ w[:-1]).astype(np.float32)).astype(float), float(w[-1]), 1.0, 0.0)
+        margin = np.concatenate([model.margins([names[i] for i in usual[at : at + 5_000]]) for at in range(0, len(usual), 5_000)])
         hard = usual[np.argsort(-margin)[:2000]]
 
     # A logistic curve from the highest margin in a text to its label.
