@@ -5,8 +5,8 @@ twice.  Joined in bands of ``ROWS`` they put similar sets into common buckets.
 Folded into a bitmap, where each value flips one bit (an odd sketch), they estimate
 the similarity of two sets by the bits in which their bitmaps differ.
 
-Sets in a bucket are first compared with one of them, picked at random per bucket.
-What this links is one component.  After that only pairs that would join two components
+Sets in a bucket are first compared with one of them, picked at random per bucket,
+``TURNS`` times over.  What this links is one component.  After that only pairs that would join two components
 are still of interest, so a large family of copies costs work in proportion
 to its size.  Every link is confirmed on the full sets.
 """
@@ -29,6 +29,7 @@ from methyloom.sources.tables import read_table
 SAMPLES = 200
 ROWS = 5
 BITS = 512
+TURNS = 3
 
 _FACTORS = mix(np.arange(1, SAMPLES + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -134,19 +135,28 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> Data
     sets = written(signed.where("n_shingles > 0 and id is not null").groupBy("key").agg(
         F.min("id").alias("node"), F.first("sketch").alias("sketch"), F.first("bands").alias("bands")), "near-nodes")
     members = sets.select("node", F.explode("bands").alias("band"))
-    # The exclusive or with the band's key makes the minimum a random member.
-    pivots = written(members.groupBy("band").agg(F.min(F.col("node").bitwiseXOR(F.col("band"))).alias("p"), F.count("*").alias("n"))
-                     .where("n > 1").select("band", F.col("p").bitwiseXOR(F.col("band")).alias("pivot")), "near-pivots")
-    buckets = written(members.join(pivots, "band"), "near-buckets")
+    shared = written(members.groupBy("band").count().where("count > 1").select("band"), "near-bands")
+    buckets = written(members.join(shared, "band"), "near-buckets")
     sketch = lambda node, name: sets.select(F.col("node").alias(node), F.col("sketch").alias(name))
     close = _close("sketch_a", "sketch_b", percent / 100)
-
-    pairs = (buckets.where("node <> pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct()
-             .join(sketch("a", "sketch_a"), "a").join(sketch("b", "sketch_b"), "b").where(close)
-             .groupBy("a").agg(F.min_by("b", _distance("sketch_a", "sketch_b")).alias("b")))
     full = _full_sets(docs, buckets.select("node").distinct().join(sets.select("node", "key"), "node"), length)
-    links = written(_confirmed(pairs, full, percent), "near-links")
-    groups = written(components(links), "near-groups")
+
+    links = groups = None
+    for turn in range(TURNS):
+        # The exclusive or with a hash of the band makes the minimum a random member.
+        mask = F.xxhash64("band", F.lit(turn))
+        pivots = written(buckets.groupBy("band").agg(F.min(F.col("node").bitwiseXOR(mask)).alias("p")).select(
+            "band", F.col("p").bitwiseXOR(mask).alias("pivot")), "near-pivots")
+        pairs = buckets.join(pivots, "band").where("node <> pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct()
+        if groups is not None:
+            own = lambda x: groups.select(F.col("node").alias(x), F.col("component").alias(f"component_{x}"))
+            pairs = pairs.join(own("a"), "a", "left").join(own("b"), "b", "left").where(
+                F.coalesce("component_a", "a") != F.coalesce("component_b", "b")).select("a", "b")
+        pairs = (pairs.join(sketch("a", "sketch_a"), "a").join(sketch("b", "sketch_b"), "b").where(close)
+                 .groupBy("a").agg(F.min_by("b", _distance("sketch_a", "sketch_b")).alias("b")))
+        new = written(_confirmed(pairs, full, percent), "near-links")
+        links = new if links is None else links.union(new)
+        groups = written(components(links), "near-groups")
 
     # Buckets that still hold several components: all pairs between these, but
     # for those within the largest component of each bucket.
@@ -154,12 +164,13 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> Data
         "band", "node", F.coalesce("component", "node").alias("component")), "near-grouped")
     mixed = written(grouped.groupBy("band").agg(F.mode("component").alias("main"), F.min("component").alias("least"),
                                                 F.max("component").alias("most")).where("least < most").select("band", "main"), "near-mixed")
-    rest = written(grouped.join(mixed, "band").join(sets.select("node", "sketch"), "node"), "near-rest")
+    rest = written(grouped.join(mixed, "band").join(sets.select("node", "sketch", "bands"), "node"), "near-rest")
     side = lambda x: rest.select("band", F.col("node").alias(x), F.col("component").alias(f"component_{x}"),
-                                 (F.col("component") == F.col("main")).alias(f"main_{x}"), F.col("sketch").alias(f"sketch_{x}"))
+                                 (F.col("component") == F.col("main")).alias(f"main_{x}"), F.col("sketch").alias(f"sketch_{x}"), F.col("bands").alias(f"bands_{x}"))
+    once = F.array_intersect("bands_a", "bands_b")[0] == F.col("band")  # in the first band that both share
     pairs = (side("a").where("not main_a").join(side("b"), "band")
-             .where((F.col("component_a") != F.col("component_b")) & (F.col("main_b") | (F.col("a") < F.col("b"))) & close)
-             .select("a", "b").distinct())
+             .where((F.col("component_a") != F.col("component_b")) & (F.col("main_b") | (F.col("a") < F.col("b"))) & close & once)
+             .select("a", "b"))
     links = links.union(_confirmed(pairs, full, percent)).union(groups.select(F.col("node").alias("a"), F.col("component").alias("b")))
     groups = components(links)
 
