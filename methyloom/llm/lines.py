@@ -80,8 +80,8 @@ def _summaries(docs: DataFrame, levels, percent: int) -> DataFrame:
                     continue
                 size = np.diff(np.append(heads, len(token)))
                 hashed = mix(token.view(np.uint64))
-                bit = np.uint64(1) << (hashed & np.uint64(63))
-                low = hashed >> np.uint64(63) == 0
+                slot = hashed % np.uint64(96)
+                bit, low = np.uint64(1) << (slot & np.uint64(63)), slot < 64
                 one, two = np.add.reduceat(hashed, heads), np.add.reduceat(mix(hashed), heads)
                 bits = [np.bitwise_xor.reduceat(np.where(x, bit, np.uint64(0)), heads) for x in (low, ~low)]
                 first = size - -(-percent * size // 100) + 1
@@ -196,16 +196,17 @@ def remove_similar_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     All columns are kept, under their names.
     """
     text = F.col("text").cast("binary")
-    keyed = docs.where("id is not null and text is not null").select("id", text.alias("text"), F.crc32(text).alias("tag"))
+    tag = F.crc32(text) % 2**16
+    keyed = docs.where("id is not null and text is not null").select("id", text.alias("text"), tag.alias("tag"))
     levels = docs.sparkSession.sparkContext.broadcast(word_levels(keyed))
-    lines = written(_summaries(keyed, levels, percent), "lines")
+    lines = _summaries(keyed, levels, percent)  # read twice, which is cheaper than to store it
     first = F.min(F.struct(*PLACE)).alias("first")
     sets = written(lines.groupBy("one", "two").agg(first, *(F.first(c).alias(c) for c in ("size", "prefix", "bits_a", "bits_b"))), "line-first")
     repeated = (lines.select(*PLACE, "one", "two").join(sets.select("one", "two", "first"), ["one", "two"])
                 .where(F.struct(*PLACE) > F.col("first")).select(*PLACE))
 
     entries = sets.select(F.posexplode("prefix").alias("at", "token"), "size", "bits_a", "bits_b", "first.id", "first.spot").select(
-        "token", "at", "size", "bits_a", "bits_b", "id", "spot")
+        F.col("token").bitwiseAND(F.lit(2**40 - 1)).alias("token"), "at", "size", "bits_a", "bits_b", "id", "spot")
     together = lambda df: df.repartition("token").sortWithinPartitions("token", *PLACE)
     likely = written(together(entries).mapInArrow(_candidates(percent, every=False), PAIRS), "line-pairs")
     similar = written(_verified(keyed, likely.drop("more").distinct(), levels, percent), "line-similar")
@@ -221,7 +222,7 @@ def remove_similar_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     gone = written(repeated.union(similar).distinct().groupBy(F.col("id").alias("_id"), F.shiftright("spot", 31).alias("_tag")).agg(
         F.collect_list(F.col("spot").bitwiseAND(F.lit(2**31 - 1))).alias("_gone")), "line-gone")
     bits = hashed_bits(gone, "_id")
-    touched = only_hashed(docs, "id", bits).join(gone, (F.col("id") == F.col("_id")) & (F.crc32(text) == F.col("_tag")), "left")
+    touched = only_hashed(docs, "id", bits).join(gone, (F.col("id") == F.col("_id")) & (tag == F.col("_tag")), "left")
     return touched.drop("_id", "_tag").mapInArrow(_cut, docs.schema).union(only_hashed(docs, "id", bits, present=False))
 
 
