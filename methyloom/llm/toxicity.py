@@ -76,7 +76,7 @@ class Model:
     def text_margins(self, texts: list[bytes]) -> np.ndarray:
         """The highest margin of any word of each text; -2 without words."""
         found = np.full(len(texts), -2.0)
-        for some in batches(texts):
+        for some in batches(texts, 1_000_000):
             words = Words(texts[some])
             if not len(words):
                 continue
@@ -151,7 +151,7 @@ def train(texts: list[bytes], toxic: np.ndarray, seed: int = 0) -> Model:
         return nothing
     known: dict[str, int] = {}
     pairs = []
-    for some in batches(texts):
+    for some in batches(texts, 500_000):
         words = Words(texts[some])
         if len(words):
             _, at, back = np.unique(words.hashes(5), return_index=True, return_inverse=True)
@@ -173,6 +173,7 @@ def train(texts: list[bytes], toxic: np.ndarray, seed: int = 0) -> Model:
     stems: dict[str, int] = {}
     stem = np.array([stems.setdefault(w[:4], len(stems)) for w in names])
     marked = _telling(in_toxic, in_clean, share) | _telling(*counts(stem, len(stems)), share)[stem] & (in_clean == 0)
+    del pairs, label, before, number, known, stems, stem
     rng = np.random.default_rng(seed)
     insults, usual = np.flatnonzero(marked), np.flatnonzero(~marked & (in_clean > 0))
     if not len(insults) or not len(usual):
@@ -188,11 +189,11 @@ def train(texts: list[bytes], toxic: np.ndarray, seed: int = 0) -> Model:
 
     def similar(words: list[str]) -> np.ndarray:
         out = np.empty((len(words), len(landmarks)))
-        for at in range(0, len(words), 500):
-            slots, weights, owners = subsequences(words[at : at + 500])
+        for at in range(0, len(words), 100):
+            slots, weights, owners = subsequences(words[at : at + 100])
             order = np.argsort(owners, kind="stable")
             heads = np.flatnonzero(np.diff(owners[order], prepend=-1))
-            out[at : at + 500] = np.add.reduceat(table[slots[order]] * weights[order, None], heads).astype(np.float64)
+            out[at : at + 100] = np.add.reduceat(table[slots[order]] * weights[order, None], heads).astype(np.float64)
         return out
 
     values, vectors = np.linalg.eigh(similar(landmarks))
