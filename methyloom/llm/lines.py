@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from methyloom.llm.tables import hashed_bits, only_hashed, written
+from methyloom.llm.tables import hashed_bits, in_small_batches, only_hashed, written
 from methyloom.llm.words import Words, batches, mix
 from methyloom.sources.tables import read_table
 
@@ -197,7 +197,7 @@ def remove_similar_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     """
     text = F.col("text").cast("binary")
     tag = F.crc32(text) % 2**16
-    keyed = docs.where("id is not null and text is not null").select("id", text.alias("text"), tag.alias("tag"))
+    keyed = in_small_batches(docs).where("id is not null and text is not null").select("id", text.alias("text"), tag.alias("tag"))
     levels = docs.sparkSession.sparkContext.broadcast(word_levels(keyed))
     lines = _summaries(keyed, levels, percent)  # read twice, which is cheaper than to store it
     first = F.min(F.struct(*PLACE)).alias("first")

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from methyloom.llm.graphs import components
-from methyloom.llm.tables import hashed_bits, only_hashed, written
+from methyloom.llm.tables import hashed_bits, in_small_batches, only_hashed, written
 from methyloom.llm.words import Words, batches, mix, run_hashes
 from methyloom.sources.tables import read_table
 
@@ -131,7 +131,7 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> Data
     Texts without words are linked with nothing.  Rows that share an id are one
     document; rows without an id are kept and have no component.
     """
-    signed = written(_signatures(docs, length), "near-signatures")
+    signed = written(_signatures(in_small_batches(docs), length), "near-signatures")
     sets = written(signed.where("n_shingles > 0 and id is not null").groupBy("key").agg(
         F.min("id").alias("node"), F.first("sketch").alias("sketch"), F.first("bands").alias("bands")), "near-nodes")
     members = sets.select("node", F.explode("bands").alias("band"))

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from methyloom.llm.tables import in_small_batches
 from methyloom.llm.words import batches, mix
 from methyloom.sources.tables import read_table
 
@@ -237,7 +238,7 @@ def encode_pieces(docs: DataFrame, model: str, temperature: float = 0.3, seed: i
                 own = _columns(part.slice(some.start, some.stop - some.start), "_key")
                 yield pa.RecordBatch.from_arrays([*own.values(), lists], names=[*own, "pieces"])
 
-    docs = docs.drop("pieces")
+    docs = in_small_batches(docs).drop("pieces")
     schema = T.StructType([*docs.schema.fields, T.StructField("pieces", T.ArrayType(T.IntegerType()))])
     return docs.withColumn("_key", F.xxhash64("id", F.lit(seed))).mapInArrow(encode, schema)
 
@@ -253,7 +254,7 @@ def decode_pieces(encoded: DataFrame, model: str) -> DataFrame:
                 own = _columns(some)
                 yield pa.RecordBatch.from_arrays([*own.values(), pa.array(texts, pa.binary()).cast(pa.string())], names=[*own, "decoded"])
 
-    encoded = encoded.drop("decoded")
+    encoded = in_small_batches(encoded).drop("decoded")
     return encoded.mapInArrow(decode, T.StructType([*encoded.schema.fields, T.StructField("decoded", T.StringType())]))
 
 

@@ -21,6 +21,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from methyloom.llm.tables import in_small_batches
 from methyloom.llm.words import Words, batches, mix, run_hashes
 from methyloom.sources.tables import read_table
 
@@ -185,7 +186,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     the id are compared in the order of their texts' checksums.
     """
     text = F.coalesce("text", F.lit("")).cast("binary")
-    keyed = docs.select("id", F.coalesce("id", F.lit(NO_ID)).alias("_id"), text.alias("text"), F.crc32(text).alias("tag"))
+    keyed = in_small_batches(docs).select("id", F.coalesce("id", F.lit(NO_ID)).alias("_id"), text.alias("text"), F.crc32(text).alias("tag"))
     found = repeated_spans(keyed.select(F.col("_id").alias("id"), "tag", "text"), window)
     spans = found.groupBy(F.col("id").alias("_id"), "tag").agg(F.collect_list(F.struct("from", "to")).alias("spans"))
     joined = keyed.join(spans, ["_id", "tag"], "left").select("id", "text", "spans")

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from methyloom.llm.files import create, listed, open_file
+from methyloom.llm.tables import in_small_batches
 from methyloom.session import scratch_path
 from methyloom.sources.tables import read_table
 
@@ -134,7 +135,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int | Non
         if file:
             yield listing()
 
-    ordered = docs.select("id", "text").repartitionByRange("id").sortWithinPartitions("id")
+    ordered = in_small_batches(docs).select("id", "text").repartitionByRange("id").sortWithinPartitions("id")
     files = listed(ordered.mapInArrow(write, "part long, number long, address string, documents string, n_tokens long"), "token-files")
     earlier = Window.orderBy("part", "number").rowsBetween(Window.unboundedPreceding, -1)  # one row per file
     before = F.coalesce(F.sum("n_tokens").over(earlier), F.lit(0))

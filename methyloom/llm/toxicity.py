@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from methyloom.llm.tables import in_small_batches
 from methyloom.llm.words import Words, batches
 from methyloom.sources.tables import read_table
 
@@ -246,7 +247,7 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*columns, pa.array(shared.value.scores(texts))], schema=None,
                                              names=[*(n for n in part.schema.names if n != "_text"), "score"])
 
-    kept = docs.drop("score")
+    kept = in_small_batches(docs).drop("score")
     schema = T.StructType([*kept.schema.fields, T.StructField("score", T.DoubleType())])
     return kept.withColumn("_text", F.col("text").cast("binary")).mapInArrow(add, schema)
 
