@@ -51,13 +51,13 @@ def control_summaries(intens: DataFrame, platforms: DataFrame, manifest: DataFra
 
 def control_components(summaries: DataFrame, k: int) -> DataFrame:
     """(sample_id, cohort, scores): scores on the cohort's k leading control
-    components (NULL features count as the cohort mean)."""
+    components (NULL features count as the mean of the cohort's known ones)."""
     n_feat = summaries.select(F.size("features").alias("n")).first()["n"]
-    filled = summaries.select("sample_id", "cohort", F.transform("features", lambda v: F.coalesce(v, F.lit(0.0))).alias("x"))
+    filled = summaries.select("sample_id", "cohort", F.col("features").alias("x"))
     means = filled.groupBy("cohort").agg(*[F.avg(F.col("x")[i]).alias(f"m{i}") for i in range(n_feat)]).select(
         "cohort", F.array(*[F.col(f"m{i}") for i in range(n_feat)]).alias("mu"))
     centred = filled.join(means, "cohort").select(
-        "sample_id", "cohort", F.zip_with("x", "mu", lambda a, b: a - b).alias("xc"), F.lit(1.0).alias("one"))
+        "sample_id", "cohort", F.zip_with("x", "mu", lambda a, b: F.coalesce(a - b, F.lit(0.0))).alias("xc"), F.lit(1.0).alias("one"))
     eqs = V.normal_equations(centred, ["cohort"], "xc", "one", n_feat)
     schema = T.StructType([T.StructField("cohort", T.StringType()),
                            T.StructField("loadings", T.ArrayType(T.ArrayType(T.DoubleType())))])

@@ -23,12 +23,12 @@ def missing_fractions(cells: DataFrame, samples: DataFrame | None = None,
     per_probe = (
         probes.join(obs.groupBy("probe_id").agg(F.count("*").alias("n_obs")), "probe_id", "left")
         .crossJoin(F.broadcast(n_samples))
-        .select("probe_id", (1.0 - F.coalesce(F.col("n_obs"), F.lit(0)) / F.col("n_samples")).alias("missing"))
+        .select("probe_id", ((F.col("n_samples") - F.coalesce(F.col("n_obs"), F.lit(0))) / F.col("n_samples")).alias("missing"))
     )
     per_sample = (
         samples.join(obs.groupBy("sample_id").agg(F.count("*").alias("n_obs")), "sample_id", "left")
         .crossJoin(F.broadcast(n_probes))
-        .select("sample_id", (1.0 - F.coalesce(F.col("n_obs"), F.lit(0)) / F.col("n_probes")).alias("missing"))
+        .select("sample_id", ((F.col("n_probes") - F.coalesce(F.col("n_obs"), F.lit(0))) / F.col("n_probes")).alias("missing"))
     )
     return per_sample, per_probe
 
@@ -46,9 +46,10 @@ def filter_missingness(cells: DataFrame, t_probe: float | None = None,
             .select("sample_id", "probe_id", "beta"))
 
 
-def impute_mean(grid_cells: DataFrame) -> DataFrame:
-    """Fill each NULL with the mean of the probe's observed values."""
-    means = grid_cells.groupBy("probe_id").agg(F.avg("beta").alias("_mean"))
+def impute_mean(grid_cells: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """Fill each NULL with the mean of the probe's observed values, taken from
+    ``known`` (some of the samples) if given."""
+    means = (grid_cells if known is None else known).groupBy("probe_id").agg(F.avg("beta").alias("_mean"))
     return (
         grid_cells.join(means, "probe_id")
         .select("sample_id", "probe_id", F.coalesce("beta", "_mean").alias("beta"))

@@ -154,8 +154,10 @@ def select_features_train_val(spark: SparkSession, root: str, n: int | None = TO
     applied to every split of the mean-imputed matrix."""
     from methyloom.operators import matrix as M
     from methyloom.plans.pheno_jobs import split_train_val_test
-    filled = M.impute_mean(C.to_grid(load_cells(spark, root)))
     splits = split_train_val_test(spark, root)
+    grid = C.to_grid(load_cells(spark, root))
+    chosen = grid.join(splits.where("split <> 'test'").select("sample_id"), "sample_id", "left_semi")
+    filled = M.impute_mean(grid, chosen)
     return S.select_on_train_val(filled, splits, n)
 
 

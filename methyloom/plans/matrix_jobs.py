@@ -65,9 +65,9 @@ def filter_missingness(spark: SparkSession, root: str) -> DataFrame:
 FILTER_MISSINGNESS_SQL = f"""
 WITH {CELLS_CTE},
 ns AS (SELECT count(*) AS n FROM samples), np AS (SELECT count(*) AS n FROM probes),
-pm AS (SELECT p.probe_id, 1.0 - count(c.beta) / (SELECT n FROM ns) AS miss
+pm AS (SELECT p.probe_id, ((SELECT n FROM ns) - count(c.beta)) / (SELECT n FROM ns) AS miss
        FROM probes p LEFT JOIN cells c USING (probe_id) GROUP BY p.probe_id),
-sm AS (SELECT s.sample_id, 1.0 - count(c.beta) / (SELECT n FROM np) AS miss
+sm AS (SELECT s.sample_id, ((SELECT n FROM np) - count(c.beta)) / (SELECT n FROM np) AS miss
        FROM samples s LEFT JOIN cells c USING (sample_id) GROUP BY s.sample_id)
 SELECT g.sample_id, g.probe_id, g.beta FROM grid g
 JOIN pm ON pm.probe_id = g.probe_id AND pm.miss < {MISSING_THRESHOLD}
@@ -121,9 +121,9 @@ def missingness_report(spark: SparkSession, root: str) -> DataFrame:
 MISSINGNESS_REPORT_SQL = f"""
 WITH {CELLS_CTE},
 ns AS (SELECT count(*) AS n FROM samples), np AS (SELECT count(*) AS n FROM probes),
-pm AS (SELECT p.probe_id AS id, 1.0 - count(c.beta) / (SELECT n FROM ns) AS v
+pm AS (SELECT p.probe_id AS id, ((SELECT n FROM ns) - count(c.beta)) / (SELECT n FROM ns) AS v
        FROM probes p LEFT JOIN cells c USING (probe_id) GROUP BY p.probe_id),
-sm AS (SELECT s.sample_id AS id, 1.0 - count(c.beta) / (SELECT n FROM np) AS v
+sm AS (SELECT s.sample_id AS id, ((SELECT n FROM np) - count(c.beta)) / (SELECT n FROM np) AS v
        FROM samples s LEFT JOIN cells c USING (sample_id) GROUP BY s.sample_id),
 bins AS (SELECT range AS b FROM range(1, 11))
 SELECT 'overall' AS level, CAST(NULL AS VARCHAR) AS id,
@@ -132,9 +132,9 @@ SELECT 'overall' AS level, CAST(NULL AS VARCHAR) AS id,
 UNION ALL SELECT 'sample', id, v FROM sm
 UNION ALL SELECT 'probe', id, v FROM pm
 UNION ALL SELECT 'sample_hist', CAST(b AS VARCHAR),
-       CAST((SELECT count(*) FROM sm WHERE least(floor(v * 10) + 1, 10) = b) AS DOUBLE) FROM bins
+       CAST((SELECT count(*) FROM sm WHERE least(floor(round(v * 10, 9)) + 1, 10) = b) AS DOUBLE) FROM bins
 UNION ALL SELECT 'probe_hist', CAST(b AS VARCHAR),
-       CAST((SELECT count(*) FROM pm WHERE least(floor(v * 10) + 1, 10) = b) AS DOUBLE) FROM bins
+       CAST((SELECT count(*) FROM pm WHERE least(floor(round(v * 10, 9)) + 1, 10) = b) AS DOUBLE) FROM bins
 """
 
 
@@ -149,7 +149,7 @@ d AS (SELECT probe_id, max(design) AS design FROM manifest
       WHERE kind <> 'control' AND design IS NOT NULL GROUP BY probe_id),
 l AS (SELECT c.sample_id, c.beta, 'all' AS design FROM cells c WHERE c.beta IS NOT NULL
       UNION ALL SELECT c.sample_id, c.beta, d.design FROM cells c JOIN d USING (probe_id) WHERE c.beta IS NOT NULL),
-h AS (SELECT sample_id, design, CAST(least(floor(beta / 0.02) + 1, 50) AS INTEGER) AS bin, count(*) AS count
+h AS (SELECT sample_id, design, CAST(least(floor(round(beta * 50, 9)) + 1, 50) AS INTEGER) AS bin, count(*) AS count
       FROM l GROUP BY ALL)
 SELECT sample_id, design, bin, count, count / (sum(count) OVER (PARTITION BY sample_id, design) * 0.02) AS density
 FROM h

@@ -111,7 +111,8 @@ def cohort_parameters(spark: SparkSession, root: str, arrays: DataFrame) -> Data
 
 
 def _funnorm_inputs(s: ScannerInputs, intens: DataFrame, k_max: int):
-    summaries = FN.control_summaries(s.intens, s.platforms, s.manifest)
+    kept = s.intens.join(intens.select("sample_id").distinct(), "sample_id", "left_semi")  # not arrays that QC removed
+    summaries = FN.control_summaries(kept, s.platforms, s.manifest)
     scores = FN.control_components(summaries, k_max)
     series = FN.signal_series(_signals_of(intens, s))
     quantiles = FN.quantile_table(series)
