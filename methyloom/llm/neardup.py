@@ -3,11 +3,13 @@
 A document is its set of word shingles.  ``SAMPLES`` MinHash values per set are used
 twice.  Joined in bands of ``ROWS`` they put similar sets into common buckets.
 Folded into a bitmap, where each value flips one bit (an odd sketch), they estimate
-the similarity of two sets by the bits in which their bitmaps differ.
+the similarity of two sets by the bits in which their bitmaps differ.  A second bitmap
+takes all shingles of a set.  Two of these never differ in more bits than the sets
+have shingles apart, so they rule out pairs of short texts without any error.
 
-Sets in a bucket are first compared with one of them, picked at random per bucket,
-``TURNS`` times over.  What this links is one component.  After that only pairs that would join two components
-are still of interest, so a large family of copies costs work in proportion
+Sets in a bucket are first compared with one of them, its pivot, ``TURNS`` times over.
+What this links is one component.  From then on only pairs that would join two
+components are of interest, so a large family of copies costs work in proportion
 to its size.  Every link is confirmed on the full sets.
 """
 
@@ -69,17 +71,27 @@ def _differing_bits(similarity: float) -> float:
     return BITS / 2 * (1 - (1 - 2 / BITS) ** (2 * SAMPLES * (1 - similarity)))
 
 
-def _close(a: str, b: str, similarity: float) -> Column:
-    """Whether two sketches allow the similarity: its estimate lies at most six
-    standard errors below."""
-    least = similarity - 6 * (similarity * (1 - similarity) / SAMPLES) ** 0.5
-    return _distance(a, b) <= _differing_bits(max(0.0, least))
+def _close(percent: int) -> Column:
+    """Whether the bitmaps of two sets, a and b, allow the similarity.  The estimate may
+    lie at most six standard errors below it; the other limits are exact."""
+    part = percent / 100
+    least = part - 6 * (part * (1 - part) / SAMPLES) ** 0.5
+    sizes = F.col("size_a") + F.col("size_b")
+    return ((100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b"))
+            & (_distance("sketch_a", "sketch_b") <= _differing_bits(max(0.0, least)))
+            & ((100 + percent) * _distance("parity_a", "parity_b") <= (100 - percent) * sizes))
 
 
 def _distance(a: str, b: str) -> Column:
     return sum((F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(BITS // 64)), F.lit(0))
 
 
+def parity(shingles: np.ndarray) -> np.ndarray:
+    """A bitmap in which every shingle flips one bit, as 64-bit integers."""
+    odd = np.bincount((shingles % np.uint64(BITS)).astype(np.int64), minlength=BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view("<i8")
+
+
 def _signatures(docs: DataFrame, length: int) -> DataFrame:
     def sign(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
@@ -88,13 +100,13 @@ def _signatures(docs: DataFrame, length: int) -> DataFrame:
                 sets = list(shingle_sets([x or b"" for x in some["text"].to_pylist()], length))
                 samples = np.array([minhashes(s) if len(s) else np.zeros(SAMPLES, np.uint64) for s in sets])
                 lists = [pa.FixedSizeListArray.from_arrays(pa.array(x.ravel()), x.shape[1]).cast(pa.list_(pa.int64()))
-                         for x in (odd_sketches(samples), bands(samples))]
+                         for x in (odd_sketches(samples), np.array([parity(s) for s in sets]), bands(samples))]
                 keys = pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets])
                 yield pa.RecordBatch.from_arrays([some["id"], pa.array([len(s) for s in sets], pa.int64()), keys, *lists],
-                                                 names=["id", "n_shingles", "key", "sketch", "bands"])
+                                                 names=["id", "n_shingles", "key", "sketch", "parity", "bands"])
 
     return docs.select("id", F.col("text").cast("binary").alias("text")).mapInArrow(
-        sign, "id long, n_shingles long, key binary, sketch array<long>, bands array<long>")
+        sign, "id long, n_shingles long, key binary, sketch array<long>, parity array<long>, bands array<long>")
 
 
 def _full_sets(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
@@ -133,40 +145,37 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> Data
     """
     signed = written(_signatures(in_small_batches(docs), length), "near-signatures")
     sets = written(signed.where("n_shingles > 0 and id is not null").groupBy("key").agg(
-        F.min("id").alias("node"), F.first("sketch").alias("sketch"), F.first("bands").alias("bands")), "near-nodes")
+        F.min("id").alias("node"), F.first("n_shingles").alias("size"), *(F.first(c).alias(c) for c in ("sketch", "parity", "bands"))), "near-nodes")
     members = sets.select("node", F.explode("bands").alias("band"))
     shared = written(members.groupBy("band").count().where("count > 1").select("band"), "near-bands")
     buckets = written(members.join(shared, "band"), "near-buckets")
-    sketch = lambda node, name: sets.select(F.col("node").alias(node), F.col("sketch").alias(name))
-    close = _close("sketch_a", "sketch_b", percent / 100)
+    bitmaps = lambda x: [F.col(c).alias(f"{c}_{x}") for c in ("size", "sketch", "parity")]
+    sketch = lambda x: sets.select(F.col("node").alias(x), *bitmaps(x))
+    close = _close(percent)
     full = _full_sets(docs, buckets.select("node").distinct().join(sets.select("node", "key"), "node"), length)
 
-    links = groups = None
+    links, grouped = None, buckets.withColumn("component", F.col("node"))
     for turn in range(TURNS):
-        # The exclusive or with a hash of the band makes the minimum a random member.
-        mask = F.xxhash64("band", F.lit(turn))
-        pivots = written(buckets.groupBy("band").agg(F.min(F.col("node").bitwiseXOR(mask)).alias("p")).select(
-            "band", F.col("p").bitwiseXOR(mask).alias("pivot")), "near-pivots")
-        pairs = buckets.join(pivots, "band").where("node <> pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct()
-        if groups is not None:
-            own = lambda x: groups.select(F.col("node").alias(x), F.col("component").alias(f"component_{x}"))
-            pairs = pairs.join(own("a"), "a", "left").join(own("b"), "b", "left").where(
-                F.coalesce("component_a", "a") != F.coalesce("component_b", "b")).select("a", "b")
-        pairs = (pairs.join(sketch("a", "sketch_a"), "a").join(sketch("b", "sketch_b"), "b").where(close)
+        order = F.xxhash64("node", "band", F.lit(turn))  # another pivot in each bucket and turn
+        pivots = written(grouped.groupBy("band").agg(
+            F.min_by("node", order).alias("pivot"), F.min_by("component", order).alias("home"),
+            F.min("component").alias("least"), F.max("component").alias("most")).where("least < most").select("band", "pivot", "home"), "near-pivots")
+        pairs = grouped.join(pivots, "band").where("component <> home").select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct()
+        pairs = (pairs.join(sketch("a"), "a").join(sketch("b"), "b").where(close)
                  .groupBy("a").agg(F.min_by("b", _distance("sketch_a", "sketch_b")).alias("b")))
         new = written(_confirmed(pairs, full, percent), "near-links")
         links = new if links is None else links.union(new)
         groups = written(components(links), "near-groups")
+        grouped = written(buckets.join(groups, "node", "left").select(
+            "band", "node", F.coalesce("component", "node").alias("component")), "near-grouped")
 
     # Buckets that still hold several components: all pairs between these, but
     # for those within the largest component of each bucket.
-    grouped = written(buckets.select("band", "node").join(groups, "node", "left").select(
-        "band", "node", F.coalesce("component", "node").alias("component")), "near-grouped")
     mixed = written(grouped.groupBy("band").agg(F.mode("component").alias("main"), F.min("component").alias("least"),
                                                 F.max("component").alias("most")).where("least < most").select("band", "main"), "near-mixed")
-    rest = written(grouped.join(mixed, "band").join(sets.select("node", "sketch", "bands"), "node"), "near-rest")
+    rest = written(grouped.join(mixed, "band").join(sets.select("node", "size", "sketch", "parity", "bands"), "node"), "near-rest")
     side = lambda x: rest.select("band", F.col("node").alias(x), F.col("component").alias(f"component_{x}"),
-                                 (F.col("component") == F.col("main")).alias(f"main_{x}"), F.col("sketch").alias(f"sketch_{x}"), F.col("bands").alias(f"bands_{x}"))
+                                 (F.col("component") == F.col("main")).alias(f"main_{x}"), *bitmaps(x), F.col("bands").alias(f"bands_{x}"))
     once = F.array_intersect("bands_a", "bands_b")[0] == F.col("band")  # in the first band that both share
     pairs = (side("a").where("not main_a").join(side("b"), "band")
              .where((F.col("component_a") != F.col("component_b")) & (F.col("main_b") | (F.col("a") < F.col("b"))) & close & once)
