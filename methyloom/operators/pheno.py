@@ -14,8 +14,7 @@ def with_superclass(pheno: DataFrame, key: str = "disease", delimiter: str = ","
 
 def recode_sex(pheno: DataFrame, col: str = "sex") -> DataFrame:
     """Adds ``Sex`` (M, F or NA) and ``single_sex``: true on every row when
-    the whole table lacks one of M and F.  When single sex, the recoded column
-    is renamed ``gender`` as the normalisation step expects."""
+    the whole table lacks one of M and F."""
     coded = pheno.withColumn("Sex", T.encode_sex(col))
     flags = coded.agg(
         (~(F.max(F.col("Sex") == "M") & F.max(F.col("Sex") == "F"))).alias("single_sex"))
@@ -24,9 +23,10 @@ def recode_sex(pheno: DataFrame, col: str = "sex") -> DataFrame:
 
 
 def rename_if_single_sex(recoded: DataFrame) -> DataFrame:
-    """The table with ``Sex`` renamed to ``gender`` when ``single_sex``."""
-    return recoded.withColumn("gender", F.when(F.col("single_sex"), F.col("Sex"))).withColumn(
-        "Sex", F.when(~F.col("single_sex"), F.col("Sex")))
+    """The table with ``Sex`` renamed to ``gender`` when it holds one sex only, so
+    that normalisation does not tell the sexes apart."""
+    row = recoded.select("single_sex").first()
+    return recoded.drop("gender").withColumnRenamed("Sex", "gender") if row and row.single_sex else recoded
 
 
 def class_column(key: str, disease_only: bool, delimiter: str) -> Column:
@@ -85,12 +85,12 @@ def label_codes(train: DataFrame, key: str = "disease") -> DataFrame:
 
 
 def encode_labels(df: DataFrame, codes: DataFrame, key: str = "disease") -> DataFrame:
-    return df.join(F.broadcast(codes.withColumnRenamed("label", key)), key, "left")
+    return df.join(codes.withColumnRenamed("label", key), key, "left")
 
 
 def decode_labels(df: DataFrame, codes: DataFrame, code_col: str = "code", out: str = "decoded") -> DataFrame:
     m = codes.select(F.col("code").alias(code_col), F.col("label").alias(out))
-    return df.join(F.broadcast(m), code_col, "left")
+    return df.join(m, code_col, "left")
 
 
 def override_controls(pheno: DataFrame, key: str = "disease", out: str = "label") -> DataFrame:

@@ -95,7 +95,8 @@ def impute_select_features(spark: SparkSession, root: str, n: int | None = TOP_N
             matrix.drop("rank"), "probe_id").select("sample_id", "probe_id", "beta", "rank").write.mode(
             "overwrite").parquet(f"{path}/matrix")
 
-    path = reuse_written(spark, f"features|{root}|{n}", build)
+    path = reuse_written(
+        spark, f"features|{root}|{n}", [f"{root}/{t}.parquet" for t in ("beta_values", "pheno")], build)
     return spark.read.parquet(f"{path}/matrix")
 
 

@@ -44,7 +44,8 @@ def noob_corrected(spark: SparkSession, s: ScannerInputs) -> DataFrame:
         NZ.dye_balance(NZ.noob(s.intens, s.platforms, s.manifest), s.platforms, s.manifest).write.mode(
             "overwrite").parquet(path)
 
-    return spark.read.parquet(reuse_written(spark, f"noob|{s.root}", build))
+    return spark.read.parquet(reuse_written(
+        spark, f"noob|{s.root}", [f"{s.root}/{t}.parquet" for t in ("idat_records", "idat_files", "manifest", "pheno")], build))
 
 
 def normalize_noob(spark: SparkSession, root: str) -> DataFrame:

@@ -38,8 +38,11 @@ STRIP_SPACES_SQL = "SELECT sample_id, replace(disease, ' ', '') AS disease FROM
 
 
 def encode_sex(spark: SparkSession, root: str) -> DataFrame:
-    """Recorded sex as M, F or NA, and whether the table holds one sex only."""
-    return P.recode_sex(_pheno(spark, root)).select("sample_id", "Sex", "single_sex")
+    """Recorded sex as M, F or NA, and whether the table holds one sex only.
+    The sheet for normalisation is written beside it."""
+    coded = P.recode_sex(_pheno(spark, root).drop("gender"))
+    P.rename_if_single_sex(coded.drop("sex")).write.parquet(scratch_path(spark, "sex-coded-sheet"))
+    return coded.select("sample_id", "Sex", "single_sex")
 
 
 ENCODE_SEX_SQL = """
@@ -191,9 +194,12 @@ SELECT disease, CAST(round_even(n * 0.8, 0) AS BIGINT) AS n_train_val,
 
 
 def subsample(spark: SparkSession, root: str) -> DataFrame:
-    """Half of the samples of each disease stratum, drawn without replacement."""
-    return SM.subsample(_pheno(spark, root), "disease", frac=0.5, categorical=True).select(
-        "sample_id", "stratum")
+    """Half of the samples of each disease stratum, drawn without replacement.
+    Their covariates and cells are written as one dataset."""
+    drawn = SM.subsample(_pheno(spark, root), "disease", frac=0.5, categorical=True)
+    path = scratch_path(spark, "subsample")
+    SM.write_drawn(drawn, read_table(spark, root, "beta_values"), path)
+    return spark.read.parquet(f"{path}/pheno").select("sample_id", "stratum")
 
 
 def partition_sheet_by_subtype(spark: SparkSession, root: str) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
+import re
 import tempfile
 import uuid
 
@@ -30,8 +32,9 @@ def local_session(app: str = "methyloom", cores: int | str = "*", partitions: in
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in spark.checkpoint.dir.
 
-    When the session has none (local runs and tests), a fresh folder under the
-    system temporary directory is created and registered for this session.
+    When a local session has none, a fresh folder under the system temporary
+    directory is created and registered for it.  On a cluster that folder would
+    not be shared, so the setting is required there.
     """
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if conf:
@@ -39,6 +42,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     sc_dir = spark.sparkContext.getCheckpointDir()
     if sc_dir:
         return sc_dir.rstrip("/")
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     path = tempfile.mkdtemp(prefix="methyloom-ckpt-")
     spark.conf.set("spark.checkpoint.dir", path)
     spark.sparkContext.setCheckpointDir(path)
@@ -56,13 +61,19 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def reuse_written(spark: SparkSession, key: str, build) -> str:
+def files_state(spark: SparkSession, path: str) -> str:
+    """A text that changes whenever a file in ``path`` does."""
+    files = spark.read.format("binaryFile").load(path).select("path", "modificationTime", "length")
+    return str(sorted(map(tuple, files.collect())))
+
+
+def reuse_written(spark: SparkSession, key: str, inputs: list[str], build) -> str:
     """Path of a table derived once per session: the first call runs
     ``build(path)`` to write it below the checkpoint root and records the
-    path in the session's settings; later calls with the same key (same
-    inputs and parameters) read that table instead of deriving it again."""
-    import hashlib
-    setting = "methyloom.derived." + hashlib.sha1(key.encode()).hexdigest()[:16]
+    path in the session's settings; later calls with the same key and
+    unchanged ``inputs`` (paths) read that table instead of deriving it again."""
+    state = "|".join([key, *(files_state(spark, path) for path in inputs)])
+    setting = "methyloom.derived." + hashlib.sha1(state.encode()).hexdigest()[:16]
     path = spark.conf.get(setting, None)
     if path:
         return path

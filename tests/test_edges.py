@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from methyloom.operators import funnorm, matrix, reports
+from methyloom.operators import funnorm, matrix, pheno, reports, sampling
+from methyloom.session import reuse_written, scratch_path
 
 
 def test_values_on_a_bin_edge_belong_to_the_upper_bin(spark):
@@ -28,3 +29,36 @@ def test_a_missing_control_feature_counts_as_the_mean(spark):
     rows = [(f"s{i}", "c", [10.0 + i, 9.0]) for i in range(5)] + [("gap", "c", [12.0, None])]
     scores = funnorm.control_components(spark.createDataFrame(rows, "sample_id string, cohort string, features array<double>"), 1)
     assert {r.sample_id: r.scores[0] for r in scores.collect()}["gap"] == pytest.approx(0, abs=1e-9)
+
+
+def test_every_raw_row_is_clean_or_quarantined(spark):
+    rows = [("a", "p", 0.5, "c")] * 3 + [("a", "q", 0.1, "c"), ("a", "q", 0.2, "c"), ("b", "p", float("nan"), "c"), ("b", "p", float("nan"), "c"), ("b", "q", 0.3, "c")]
+    raw = spark.createDataFrame(rows, "sample_id string, probe_id string, beta double, cohort string")
+    _, bad, clean = reports.validate_beta_values(raw, spark.createDataFrame([("a",), ("b",)], "sample_id string"))
+    assert {(r.sample_id, r.probe_id) for r in clean.collect()} == {("a", "p"), ("b", "q")}
+    found = {(r.sample_id, r.probe_id, r.n_copies, *r.problems) for r in bad.collect()}
+    assert found == {("a", "p", 2, "repeat"), ("a", "q", 1, "conflict"), ("b", "p", 2, "nan", "repeat")}
+
+
+def test_a_sheet_of_one_sex_names_the_column_gender(spark):
+    sheet = lambda *sexes: pheno.rename_if_single_sex(pheno.recode_sex(
+        spark.createDataFrame([(str(i), s) for i, s in enumerate(sexes)], "sample_id string, recorded string"), "recorded")).columns
+    assert "gender" in sheet("M", "male", None) and "Sex" not in sheet("M", None)
+    assert "Sex" in sheet("M", "f") and "gender" not in sheet("M", "f")
+
+
+def test_drawn_samples_keep_their_cells(spark):
+    cells = spark.createDataFrame([(s, p, 0.5) for s in "abc" for p in "xy"], "sample_id string, probe_id string, beta double")
+    path = scratch_path(spark, "drawn")
+    sampling.write_drawn(spark.createDataFrame([("a", "s"), ("c", "s")], "sample_id string, stratum string"), cells, path)
+    assert sorted(r.sample_id for r in spark.read.parquet(f"{path}/cells").collect()) == ["a", "a", "c", "c"]
+
+
+def test_a_derived_table_follows_its_input(spark):
+    source = scratch_path(spark, "source")
+    build = lambda path: spark.read.parquet(source).write.parquet(path)
+    derived = lambda: spark.read.parquet(reuse_written(spark, "derived", [source], build)).count()
+    spark.range(3).write.parquet(source)
+    assert derived() == derived() == 3
+    spark.range(4).write.mode("append").parquet(source)
+    assert derived() == 7
