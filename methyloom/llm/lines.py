@@ -24,7 +24,6 @@ from methyloom.llm.tables import hashed_bits, in_small_batches, only_hashed, wri
 from methyloom.llm.words import Words, batches, mix
 from methyloom.sources.tables import read_table
 
-LEAST_WORDS = 5
 SLOTS = 2**20  # counters of word frequencies; rare words may share one
 PLACE = ("id", "spot")  # spot: checksum of the text << 31 | line number
 LINES = ("id long, spot long, one long, two long, size int, prefix array<long>, bits_a long, bits_b long")
@@ -70,7 +69,8 @@ def line_sets(texts: list[bytes], levels: np.ndarray):
 
 
 def _summaries(docs: DataFrame, levels, percent: int) -> DataFrame:
-    """Size, first words and bitmaps of every line of enough words."""
+    """Size, first words and bitmaps of every line with a word.  Sets so small that one
+    more word makes them too different resemble only equal sets; they get no first words."""
     def read(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
             texts, ids, tags = part["text"].to_pylist(), part["id"].to_numpy(), part["tag"].to_numpy()
@@ -84,15 +84,14 @@ def _summaries(docs: DataFrame, levels, percent: int) -> DataFrame:
                 bit, low = np.uint64(1) << (slot & np.uint64(63)), slot < 64
                 one, two = np.add.reduceat(hashed, heads), np.add.reduceat(mix(hashed), heads)
                 bits = [np.bitwise_xor.reduceat(np.where(x, bit, np.uint64(0)), heads) for x in (low, ~low)]
-                first = size - -(-percent * size // 100) + 1
-                use = size >= LEAST_WORDS
-                inside = np.arange(len(token)) - np.repeat(heads, size) < np.repeat(np.where(use, first, 0), size)
-                offsets = np.append(0, np.cumsum(first[use]))
-                own = doc[use] + some.start
+                first = np.where(100 * size < percent * (size + 1), 0, size - -(-percent * size // 100) + 1)
+                inside = np.arange(len(token)) - np.repeat(heads, size) < np.repeat(first, size)
+                offsets = np.append(0, np.cumsum(first))
+                own = doc + some.start
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[own]), pa.array(tags[own] << 31 | number[use]), *(pa.array(x[use].view(np.int64)) for x in (one, two)),
-                     pa.array(size[use].astype(np.int32)), pa.ListArray.from_arrays(offsets.astype(np.int32), token[inside]),
-                     *(pa.array(x[use].view(np.int64)) for x in bits)],
+                    [pa.array(ids[own]), pa.array(tags[own] << 31 | number), *(pa.array(x.view(np.int64)) for x in (one, two)),
+                     pa.array(size.astype(np.int32)), pa.ListArray.from_arrays(offsets.astype(np.int32), token[inside]),
+                     *(pa.array(x.view(np.int64)) for x in bits)],
                     names=["id", "spot", "one", "two", "size", "prefix", "bits_a", "bits_b"])
 
     return docs.mapInArrow(read, LINES)
@@ -190,9 +189,9 @@ def remove_similar_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
 
     A line goes if its word set has a Jaccard similarity of at least ``percent``
     percent with that of a line further up or in a document with a smaller id,
-    whether or not that line stays itself.  Lines of fewer than ``LEAST_WORDS`` different
-    words always stay, empty ones too.  Null texts stay null; rows that repeat
-    id and text are one document; rows without an id are left as they are.
+    whether or not that line stays itself.  Lines without a word always stay.  Null
+    texts stay null; rows that repeat id and text are one document; rows without an
+    id are left as they are.
     All columns are kept, under their names.
     """
     text = F.col("text").cast("binary")

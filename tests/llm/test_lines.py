@@ -1,7 +1,7 @@
 import random
 import re
 
-from methyloom.llm.lines import LEAST_WORDS, remove_similar_lines
+from methyloom.llm.lines import remove_similar_lines
 
 
 def brute(rows, percent=80):
@@ -11,9 +11,9 @@ def brute(rows, percent=80):
         for line in text.split("\n"):
             words = set(re.findall(r"[^\x20\x09-\x0D]+", line))
             same = lambda x: 100 * len(x & words) >= percent * len(x | words)
-            if len(words) < LEAST_WORDS or not any(map(same, earlier)):
+            if not words or not any(map(same, earlier)):
                 kept.append(line)
-            if len(words) >= LEAST_WORDS:
+            if words:
                 earlier.append(words)
         out[i] = "\n".join(kept)
     return out
@@ -42,5 +42,12 @@ def test_equals_comparing_all_lines(spark):
     assert [r.text for r in got if r.id is None] == [rows[0][1]]
 
 
+def test_short_lines_take_part(spark):
+    rows = [(1, "Menu\nRead more\none two three four"), (2, "more Read\n\nRead less\nMenu"),
+            (3, "one two three four five\none two three\n \nMenu")]
+    got = remove_similar_lines(spark.createDataFrame(rows, "id long, text string"))
+    assert {r.id: r.text for r in got.collect()} == {1: rows[0][1], 2: "\nRead less", 3: "one two three\n "}
+
+
 def test_empty_table(spark):
     assert remove_similar_lines(spark.createDataFrame([], "id long, text string")).collect() == []
