@@ -77,23 +77,18 @@ def group_sketches(measured: DataFrame) -> DataFrame:
     """One quantile sketch per measure for each language and source.  Sketches
     of separate deliveries can be merged, so thresholds follow a growing corpus."""
     return _shares(measured).groupBy("lang", "source").agg(
-        F.count("*").alias("n"), *(F.kll_sketch_agg_double(m).alias(m) for m in MEASURES))
+        *(F.kll_sketch_agg_double(m).alias(m) for m in MEASURES))
 
 
-def adaptive_limits(sketches: DataFrame, reach: float = 3.0, least_docs: int = 100) -> DataFrame:
+def adaptive_limits(sketches: DataFrame, reach: float = 3.0) -> DataFrame:
     """The lowest and highest accepted value of each measure per group: the
-    quartiles, moved out by ``reach`` times the distance between them.  Groups of
-    fewer than ``least_docs`` documents use the merged sketch of their language."""
-    merged = sketches.groupBy(F.col("lang").alias("_lang")).agg(
-        *(F.kll_merge_agg_double(m).alias(f"_{m}") for m in MEASURES))
-    both = sketches.join(merged, F.col("lang").eqNullSafe(F.col("_lang")))
+    quartiles, moved out by ``reach`` times the distance between them."""
     limits = []
     for name, least in MEASURES.items():
-        sketch = F.when(F.col("n") < least_docs, F.col(f"_{name}")).otherwise(F.col(name))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
+        low, high = (F.kll_sketch_get_quantile_double(name, F.lit(q)) for q in (0.25, 0.75))
         spread = F.greatest(high - low, F.lit(least)) * reach
         limits += [(low - spread).alias(f"{name}_low"), (high + spread).alias(f"{name}_high")]
-    return both.select("lang", "source", *limits)
+    return sketches.select("lang", "source", *limits)
 
 
 def filter_quality(docs: DataFrame, least_words: int = 50, most_repeated: int = 50) -> DataFrame:

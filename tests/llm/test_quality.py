@@ -44,6 +44,16 @@ def test_limits_follow_the_group(spark):
     assert kept[1004] == (False, True)
 
 
+def test_small_groups_have_their_own_limits(spark):
+    rng = random.Random(4)
+    text = lambda n: " ".join("".join(rng.choice("abcdefghij") for _ in range(n)) for _ in range(80))
+    rows = [(i, text(4), "en", "large") for i in range(300)] + [(i, text(14), "en", "small") for i in range(300, 320)]
+    rows.append((320, text(4), "en", "small"))
+    kept = {r.doc_id: r.kept for r in quality.filter_quality(
+        spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()}
+    assert kept == {i: i < 320 for i in range(321)}
+
+
 def test_empty_table(spark):
     none = spark.createDataFrame([], "doc_id long, text string, lang string, source string")
     assert quality.filter_quality(none).collect() == []
