@@ -3,7 +3,7 @@ simple imputers, subsets and probe alignment."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from methyloom.operators.cells import expand_grid, probe_ids, sample_ids
 
@@ -65,8 +65,15 @@ def subset_samples(cells: DataFrame, ids: DataFrame) -> DataFrame:
     return cells.join(ids.select("sample_id").distinct(), "sample_id", "left_semi")
 
 
-def subset_probes(cells: DataFrame, ids: DataFrame) -> DataFrame:
-    return cells.join(ids.select("probe_id").distinct(), "probe_id", "left_semi")
+def subset_probes(cells: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(cells, lacking): the cells of the listed probes (probe_id, place) with each
+    probe's ``ordinal`` from 1, and the listed probes that no cell names, which take
+    no ordinal.  A repeated id counts at its first place."""
+    first = listed.where(F.col("probe_id").isNotNull()).groupBy("probe_id").agg(F.min("place").alias("place"))
+    named = probe_ids(cells)
+    ordinals = first.join(named, "probe_id", "left_semi").select(
+        "probe_id", F.row_number().over(Window.orderBy("place")).cast("long").alias("ordinal"))
+    return cells.join(ordinals, "probe_id"), first.join(named, "probe_id", "left_anti").select("probe_id")
 
 
 def set_background(cells: DataFrame, listed: DataFrame) -> DataFrame:

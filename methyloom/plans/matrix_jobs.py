@@ -6,7 +6,7 @@ lazy DataFrame; nothing is collected to the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from methyloom.operators import cells as C
 from methyloom.operators import matrix as M
@@ -238,6 +238,28 @@ SELECT * FROM cells WHERE sample_id IN (SELECT sample_id FROM pheno WHERE tissue
 """
 
 
+def subset_probes(spark: SparkSession, root: str) -> DataFrame:
+    """Cells of the multi-tissue clock's probes, the heaviest probe first.  Clock
+    probes that the data lack are written to a side table."""
+    from methyloom.session import scratch_path
+    listed = read_table(spark, root, "clock_coefs").where(
+        (F.col("clock") == "multi_tissue") & (F.col("probe_id") != "(Intercept)")).select(
+        "probe_id", F.row_number().over(Window.orderBy(F.abs("weight").desc_nulls_last(), "probe_id")).alias("place"))
+    cells, lacking = M.subset_probes(load_cells(spark, root), listed)
+    lacking.write.parquet(scratch_path(spark, "lacking-probes"))
+    return cells.select("sample_id", "probe_id", "ordinal", "beta")
+
+
+SUBSET_PROBES_SQL = f"""
+WITH {CELLS_CTE},
+l AS (SELECT probe_id, row_number() OVER (ORDER BY abs(weight) DESC NULLS LAST, probe_id) AS place
+      FROM clock_coefs WHERE clock = 'multi_tissue' AND probe_id <> '(Intercept)'),
+o AS (SELECT probe_id, row_number() OVER (ORDER BY min(place)) AS ordinal
+      FROM l JOIN probes USING (probe_id) GROUP BY probe_id)
+SELECT c.sample_id, c.probe_id, o.ordinal, c.beta FROM cells c JOIN o USING (probe_id)
+"""
+
+
 def set_background(spark: SparkSession, root: str) -> DataFrame:
     """Multi-tissue clock probes overwritten with the background beta of all
     other probes."""

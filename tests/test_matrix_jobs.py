@@ -17,6 +17,7 @@ CASES = [
     (J.keep_autosomal, J.KEEP_AUTOSOMAL_SQL),
     (J.drop_snp_probes, J.DROP_SNP_PROBES_SQL),
     (J.subset_samples, J.SUBSET_SAMPLES_SQL),
+    (J.subset_probes, J.SUBSET_PROBES_SQL),
     (J.set_background, J.SET_BACKGROUND_SQL),
     (J.combine_cohorts, J.COMBINE_COHORTS_SQL),
     (J.external_validation_set, J.EXTERNAL_VALIDATION_SET_SQL),
@@ -31,3 +32,12 @@ CASES = [
 def test_job_matches_sql(spark, sf, job, sql):
     root = data_root(sf)
     assert_same(job(spark, root), sql, root)
+
+
+def test_listed_probes_keep_their_order(spark):
+    from methyloom.operators import matrix as M
+    cells = spark.createDataFrame([("s", p, 0.5) for p in "abc"], "sample_id string, probe_id string, beta double")
+    listed = spark.createDataFrame([("c", 1), ("x", 2), ("a", 3), ("c", 4)], "probe_id string, place int")
+    kept, lacking = M.subset_probes(cells, listed)
+    assert {r.probe_id: r.ordinal for r in kept.collect()} == {"c": 1, "a": 2}
+    assert [r.probe_id for r in lacking.collect()] == ["x"]
