@@ -3,19 +3,22 @@
 1. Control summaries: per array, the mean log2 intensity of every control
    type in each channel (a few dozen numbers per array).
 2. Control components: per cohort, principal components of the centred
-   control summaries (covariance from native sums; eigendecomposition of the
-   small feature × feature matrix per cohort).
+   control summaries.
 3. Quantiles: per array and signal series (methylated and unmethylated
-   signal of type I red, type I green and type II probes) the signal at
-   ``n_quantiles`` evenly spaced probabilities.
-4. Model: per cohort, series and quantile point, the quantile regressed on
-   the array's leading control components; the part they explain is
-   removed from each array's quantiles.
+   signal of type I red, type I green and type II probes, with X and Y
+   probes apart) the signal at ``n_quantiles`` evenly spaced probabilities.
+4. Model: per cohort and series, the quantiles regressed on the arrays'
+   leading control components; the part they explain is removed from each
+   array's quantiles.  Series of X and Y probes have a model for each sex, so
+   what differs between the sexes stays.
 5. Map: each signal's percent rank within its array and series is carried
    onto the array's adjusted quantiles by linear interpolation.
 
 The number of components comes from ``qc_params`` or, when set to -1, from
 cross-validated residuals of step 4 and the knee of that curve.
+
+Steps 2 to 4 need only sums of products over arrays.  Every task adds up its own
+arrays, so a cohort of any size reaches the small solves as a few rows.
 """
 
 from __future__ import annotations
@@ -25,14 +28,41 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window, functions as F, types as T
 
 from methyloom.functions.stats import safe_log2
-from methyloom.operators import solvers as V
 
 N_QUANTILES = 200
-MAX_COMPONENTS = 10
+MAX_COMPONENTS = 10  # most components that the residual curve looks at, unless more are requested
 FOLDS = 5
 DEFAULT_COMPONENTS = 2
 
 
+def summed_products(rows: DataFrame, keys: list[str], x: str, y: str) -> DataFrame:
+    """(keys, n, xx, xy, yy) per group of two array columns: the number of
+    rows, Σ x·xᵀ and Σ x·yᵀ as flat arrays, and Σ y·y."""
+    schema = T.StructType([rows.schema[k] for k in keys] + [
+        T.StructField("n", T.LongType()), T.StructField("xx", T.ArrayType(T.DoubleType())),
+        T.StructField("xy", T.ArrayType(T.DoubleType())), T.StructField("yy", T.DoubleType())])
+
+    def frame(sums: dict) -> pd.DataFrame:
+        return pd.DataFrame([(*key, n, xx.ravel(), xy.ravel(), yy) for key, (n, xx, xy, yy) in sums.items()],
+                            columns=schema.names)
+
+    def within_task(frames):
+        sums: dict = {}
+        for pdf in frames:
+            for key, part in pdf.groupby(keys, sort=False, dropna=False):
+                a, b = np.stack(part["x"].to_numpy()), np.stack(part["y"].to_numpy())
+                new = (len(part), a.T @ a, a.T @ b, float((b * b).sum()))
+                sums[key] = tuple(p + q for p, q in zip(sums[key], new)) if key in sums else new
+        if sums:
+            yield frame(sums)
+
+    def over_tasks(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+        return frame({key: (pdf["n"].sum(), pdf["xx"].sum(), pdf["xy"].sum(), pdf["yy"].sum())})
+
+    values = rows.select(*keys, F.col(x).alias("x"), F.col(y).alias("y"))
+    return values.mapInPandas(within_task, schema).groupBy(*keys).applyInPandas(over_tasks, schema)
+
+
 def control_summaries(intens: DataFrame, platforms: DataFrame, manifest: DataFrame) -> DataFrame:
     """(sample_id, cohort, features array): mean log2 red and green per
     control type, in type-name order (NULL where a type is absent)."""
@@ -42,88 +72,129 @@ def control_summaries(intens: DataFrame, platforms: DataFrame, manifest: DataFra
     j = intens.join(platforms.select("sample_id", "platform"), "sample_id").join(ctl, ["platform", "address"])
     per = j.groupBy("sample_id", "cohort", "control_type").agg(
         F.avg(safe_log2(F.col("red").cast("double"))).alias("r"), F.avg(safe_log2(F.col("green").cast("double"))).alias("g"))
-    arrays = j.select("sample_id", "cohort").distinct()
+    arrays = per.select("sample_id", "cohort").distinct()
     full = arrays.crossJoin(F.broadcast(types)).join(per, ["sample_id", "cohort", "control_type"], "left")
     return full.groupBy("sample_id", "cohort").agg(
         F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("control_type", "r", "g"))),
                               lambda s: F.array(s["r"], s["g"]))).alias("features"))
 
 
+def dot(a, b):
+    return F.aggregate(F.zip_with(a, b, lambda p, q: p * q), F.lit(0.0), lambda total, v: total + v)
+
+
 def control_components(summaries: DataFrame, k: int) -> DataFrame:
     """(sample_id, cohort, scores): scores on the cohort's k leading control
-    components (NULL features count as the mean of the cohort's known ones)."""
-    n_feat = summaries.select(F.size("features").alias("n")).first()["n"]
-    filled = summaries.select("sample_id", "cohort", F.col("features").alias("x"))
-    means = filled.groupBy("cohort").agg(*[F.avg(F.col("x")[i]).alias(f"m{i}") for i in range(n_feat)]).select(
-        "cohort", F.array(*[F.col(f"m{i}") for i in range(n_feat)]).alias("mu"))
-    centred = filled.join(means, "cohort").select(
-        "sample_id", "cohort", F.zip_with("x", "mu", lambda a, b: F.coalesce(a - b, F.lit(0.0))).alias("xc"), F.lit(1.0).alias("one"))
-    eqs = V.normal_equations(centred, ["cohort"], "xc", "one", n_feat)
-    schema = T.StructType([T.StructField("cohort", T.StringType()),
-                           T.StructField("loadings", T.ArrayType(T.ArrayType(T.DoubleType())))])
-
-    def eig(batches):
-        for pdf in batches:
-            out = []
-            for g in pdf["g"]:
-                m = np.asarray(g, dtype=float).reshape(n_feat, n_feat)
-                vals, vecs = np.linalg.eigh(m)
-                order = np.argsort(vals)[::-1][:k]
-                v = vecs[:, order]
-                # Fix the sign so the largest loading of each component is positive.
-                v = v * np.sign(v[np.abs(v).argmax(axis=0), range(v.shape[1])])
-                out.append([list(map(float, v[:, j])) for j in range(v.shape[1])])
-            yield pd.DataFrame({"cohort": pdf["cohort"], "loadings": out})
-
-    load = eqs.select("cohort", "g").mapInPandas(eig, schema)
-    scored = centred.join(load, "cohort")
-    comps = [F.aggregate(F.zip_with("xc", F.col("loadings")[j], lambda a, b: a * b), F.lit(0.0), lambda acc, v: acc + v)
-             for j in range(k)]
-    return scored.select("sample_id", "cohort", F.array(*[
-        F.when(F.size("loadings") > j, c).otherwise(F.lit(0.0)) for j, c in enumerate(comps)]).alias("scores"))
-
-
-def signal_series(signals: DataFrame) -> DataFrame:
-    """(sample_id, cohort, probe_id, series, value): methylated and
-    unmethylated signal tagged by probe class."""
-    cls = F.when(F.col("design") == "II", F.lit("II")).otherwise(F.concat(F.lit("I"), F.col("channel")))
-    return signals.select("sample_id", "cohort", "probe_id", F.explode(F.array(
-        F.struct(F.concat(cls, F.lit("_M")).alias("series"), F.col("meth").alias("value")),
-        F.struct(F.concat(cls, F.lit("_U")).alias("series"), F.col("unmeth").alias("value")))).alias("_s")).select(
-        "sample_id", "cohort", "probe_id", F.col("_s.series").alias("series"), F.col("_s.value").alias("value")).where(
+    components, or on as many as there are features.  NULL features count as the
+    mean of the cohort's known ones."""
+    long = summaries.select("sample_id", "cohort", F.posexplode("features").alias("i", "v"))
+    means = long.groupBy("cohort", "i").agg(F.avg("v").alias("mu")).groupBy("cohort").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("i", "mu"))), lambda s: s["mu"]).alias("mu"))
+    centred = summaries.join(means, "cohort").select(
+        "sample_id", "cohort", F.zip_with("features", "mu", lambda a, b: F.coalesce(a - b, F.lit(0.0))).alias("x"))
+
+    def axes(pdf: pd.DataFrame) -> pd.DataFrame:
+        size = int(round(len(pdf["xx"].iloc[0]) ** 0.5))
+        vals, vecs = np.linalg.eigh(pdf["xx"].iloc[0].reshape(size, size))
+        v = vecs[:, np.argsort(vals)[::-1][:k]]
+        v = v * np.sign(v[np.abs(v).argmax(axis=0), range(v.shape[1])])  # the largest loading is positive
+        return pd.DataFrame({"cohort": pdf["cohort"], "axes": [list(v.T)]})
+
+    found = summed_products(centred, ["cohort"], "x", "x").groupBy("cohort").applyInPandas(
+        axes, "cohort string, axes array<array<double>>")
+    return centred.join(found, "cohort").select(
+        "sample_id", "cohort", F.transform("axes", lambda axis: dot(axis, F.col("x"))).alias("scores"))
+
+
+def signal_series(signals: DataFrame, sexes: DataFrame) -> DataFrame:
+    """(sample_id, cohort, probe_id, series, sex, value): methylated and
+    unmethylated signal tagged by probe class.  X and Y probes form series of their
+    own, with the array's sex from ``sexes`` (sample_id, sex); other series have
+    the sex ``any``."""
+    on_sex = F.col("chrom").isin("chrX", "chrY")
+    cls = F.concat(F.when(F.col("design") == "II", F.lit("II")).otherwise(F.concat(F.lit("I"), F.col("channel"))),
+                   F.when(on_sex, F.substring("chrom", 4, 1)).otherwise(F.lit("")))
+    return signals.join(sexes.select("sample_id", F.col("sex").alias("_sex")), "sample_id", "left").select(
+        "sample_id", "cohort", "probe_id",
+        F.when(on_sex, F.coalesce("_sex", F.lit("unknown"))).otherwise(F.lit("any")).alias("sex"),
+        F.explode(F.array(F.struct(F.concat(cls, F.lit("_M")).alias("series"), F.col("meth").alias("value")),
+                          F.struct(F.concat(cls, F.lit("_U")).alias("series"), F.col("unmeth").alias("value")))).alias("_s")).select(
+        "sample_id", "cohort", "probe_id", F.col("_s.series").alias("series"), "sex", F.col("_s.value").alias("value")).where(
         F.col("value").isNotNull())
 
 
 def quantile_table(series: DataFrame, n_q: int = N_QUANTILES) -> DataFrame:
-    """(sample_id, cohort, series, qi, value): the series' quantiles at
-    probabilities qi / (n_q − 1)."""
+    """(sample_id, cohort, series, sex, q): the signals at n_q evenly spaced
+    probabilities, lowest first."""
     probs = [i / (n_q - 1) for i in range(n_q)]
-    q = series.groupBy("sample_id", "cohort", "series").agg(F.percentile("value", probs).alias("q"))
-    return q.select("sample_id", "cohort", "series", F.posexplode("q").alias("qi", "value"))
-
-
-def _design(quantiles: DataFrame, scores: DataFrame, k: int) -> DataFrame:
-    return quantiles.join(scores, ["sample_id", "cohort"]).select(
-        "sample_id", "cohort", "series", "qi", "value",
-        F.array(F.lit(1.0), *[F.col("scores")[j] for j in range(k)]).alias("x"))
-
-
-def adjusted_quantiles(quantiles: DataFrame, scores: DataFrame, n_pcs: DataFrame, k_max: int) -> DataFrame:
-    """(sample_id, cohort, series, adj array): each array's quantiles minus
-    the part explained by its cohort's first n_pcs control components."""
-    d = _design(quantiles, scores, k_max).join(n_pcs, "cohort")
-    masked = d.withColumn("x", F.transform("x", lambda v, i: F.when(i <= F.col("n_pcs"), v).otherwise(F.lit(0.0))))
-    eqs = V.normal_equations(masked, ["cohort", "series", "qi"], "x", "value", k_max + 1)
-    ridge = eqs.withColumn("g", F.transform("g", lambda v, i: F.when(
-        (i % (k_max + 2) == 0), v + F.lit(1e-9)).otherwise(v)))
-    solved = V.solve_groups(ridge, ["cohort", "series", "qi"], k_max + 1, "free").select(
-        "cohort", "series", "qi", "w")
-    adj = masked.join(solved, ["cohort", "series", "qi"]).select(
-        "sample_id", "cohort", "series", "qi",
-        (F.col("value") - F.aggregate(F.slice(F.zip_with("x", "w", lambda a, b: a * b), 2, k_max), F.lit(0.0),
-                                      lambda acc, v: acc + v)).alias("adj"))
-    return adj.groupBy("sample_id", "cohort", "series").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("qi", "adj"))), lambda s: s["adj"]).alias("adj"))
+    return series.groupBy("sample_id", "cohort", "series", "sex").agg(F.percentile("value", probs).alias("q"))
+
+
+def fold_sums(quantiles: DataFrame, scores: DataFrame, folds: int = FOLDS) -> DataFrame:
+    """Sums of products of (1, scores) and the quantiles per cohort, series,
+    sex and fold of arrays: all that the models below need."""
+    rows = quantiles.join(scores, ["sample_id", "cohort"]).select(
+        "cohort", "series", "sex", F.pmod(F.xxhash64("sample_id"), F.lit(folds)).cast("int").alias("fold"),
+        F.concat(F.array(F.lit(1.0)), "scores").alias("x"), "q")
+    return summed_products(rows, ["cohort", "series", "sex", "fold"], "x", "q")
+
+
+def _shaped(pdf: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    size = int(round(len(pdf["xx"].iloc[0]) ** 0.5))
+    return (np.stack(pdf["xx"].to_numpy()).reshape(len(pdf), size, size),
+            np.stack(pdf["xy"].to_numpy()).reshape(len(pdf), size, -1))
+
+
+def _solve(xx: np.ndarray, xy: np.ndarray) -> np.ndarray:
+    return np.linalg.lstsq(xx, xy, rcond=1e-12)[0]
+
+
+def cv_residuals(sums: DataFrame) -> DataFrame:
+    """(cohort, n_pcs, residual): mean squared error of predicting held-out
+    arrays' quantiles from 0, 1, ... control components, by fold, over the
+    series that all arrays share.  NULL when a cohort has too few arrays."""
+
+    def curve(pdf: pd.DataFrame) -> pd.DataFrame:
+        size = int(round(len(pdf["xx"].iloc[0]) ** 0.5))
+        sse, cells = np.zeros(size), np.zeros(size)
+        for _, part in pdf.groupby("series"):
+            xx, xy = _shaped(part)
+            n = part["n"].to_numpy()
+            for f in range(len(part)):
+                for m in range(1, size + 1):
+                    if n.sum() - n[f] <= m:
+                        continue
+                    w = _solve((xx.sum(0) - xx[f])[:m, :m], (xy.sum(0) - xy[f])[:m])
+                    sse[m - 1] += part["yy"].iloc[f] - 2 * (w * xy[f, :m]).sum() + (w * (xx[f, :m, :m] @ w)).sum()
+                    cells[m - 1] += n[f] * xy.shape[2]
+        residual = np.divide(sse, cells, out=np.full(size, np.nan), where=cells > 0)
+        return pd.DataFrame({"cohort": pdf["cohort"].iloc[0], "n_pcs": range(size),
+                             "residual": [None if np.isnan(r) else max(r, 0.0) for r in residual]})
+
+    return sums.where("sex = 'any'").groupBy("cohort").applyInPandas(curve, "cohort string, n_pcs int, residual double")
+
+
+def adjusted_quantiles(quantiles: DataFrame, scores: DataFrame, sums: DataFrame, n_pcs: DataFrame) -> DataFrame:
+    """(sample_id, series, adj): each array's quantiles minus the part that
+    the first n_pcs control components of its cohort explain.  The mean over the
+    arrays of a model stays as it is.  A model of n arrays uses n - 2 components
+    at most; more would explain anything."""
+
+    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        xx, xy = (v.sum(0) for v in _shaped(pdf))
+        n = int(pdf["n"].sum())
+        m = max(0, min(int(pdf["n_pcs"].iloc[0]), len(xx) - 1, n - 2))
+        w = np.zeros((len(xx) - 1, xy.shape[1]))
+        if m:
+            w[:m] = _solve(xx[: m + 1, : m + 1], xy[: m + 1])[1:]
+        return pd.DataFrame({**{c: [pdf[c].iloc[0]] for c in ("cohort", "series", "sex")},
+                             "centre": [xx[0, 1:] / n], "w": [list(w.T)]})
+
+    models = sums.join(n_pcs, "cohort").groupBy("cohort", "series", "sex").applyInPandas(
+        fit, "cohort string, series string, sex string, centre array<double>, w array<array<double>>")
+    rows = quantiles.join(scores, ["sample_id", "cohort"]).join(models, ["cohort", "series", "sex"])
+    rows = rows.withColumn("_x", F.zip_with("scores", "centre", lambda a, b: a - b))
+    return rows.select("sample_id", "series", F.zip_with("q", "w", lambda v, w: v - dot(w, F.col("_x"))).alias("adj"))
 
 
 def map_to_quantiles(series: DataFrame, adjusted: DataFrame) -> DataFrame:
@@ -131,7 +202,7 @@ def map_to_quantiles(series: DataFrame, adjusted: DataFrame) -> DataFrame:
     series at its percent rank (linear interpolation)."""
     w = Window.partitionBy("sample_id", "series").orderBy("value")
     ranked = series.withColumn("_pr", F.percent_rank().over(w))
-    j = ranked.join(adjusted, ["sample_id", "cohort", "series"])
+    j = ranked.join(adjusted, ["sample_id", "series"])
     n = F.size("adj")
     pos = F.col("_pr") * (n - 1)
     lo = F.floor(pos).cast("int")
@@ -142,60 +213,6 @@ def map_to_quantiles(series: DataFrame, adjusted: DataFrame) -> DataFrame:
     return j.select("sample_id", "cohort", "probe_id", "series", (a + frac * (b - a)).alias("value"))
 
 
-def cv_residuals(quantiles: DataFrame, scores: DataFrame, k_max: int, folds: int = FOLDS) -> DataFrame:
-    """(cohort, n_pcs, residual): mean squared error of predicting held-out
-    arrays' quantiles from 0..k_max control components, by fold.
-
-    Per (cohort, series, quantile, fold) only the normal equations and Σy²
-    are summed in Spark; one task per cohort then solves every training
-    system as a batch (their number is series × quantiles × folds, fixed by
-    the design, not by the arrays)."""
-    d = _design(quantiles, scores, k_max).withColumn(
-        "fold", F.pmod(F.xxhash64("sample_id"), F.lit(folds)).cast("int"))
-    eqs = V.normal_equations(d, ["cohort", "series", "qi", "fold"], "x", "value", k_max + 1)
-    yy = d.groupBy("cohort", "series", "qi", "fold").agg(F.sum(F.col("value") ** 2).alias("yy"))
-    per = eqs.join(yy, ["cohort", "series", "qi", "fold"])
-    kk = k_max + 1
-    schema = T.StructType([T.StructField("cohort", T.StringType()), T.StructField("n_pcs", T.IntegerType()),
-                           T.StructField("sse", T.DoubleType()), T.StructField("n", T.LongType())])
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        keys = pdf[["series", "qi"]].drop_duplicates().reset_index(drop=True)
-        kidx = {(a, b): i for i, (a, b) in enumerate(zip(keys["series"], keys["qi"]))}
-        nk = len(keys)
-        g = np.zeros((nk, folds, kk, kk))
-        c = np.zeros((nk, folds, kk))
-        yyv = np.zeros((nk, folds))
-        n = np.zeros((nk, folds))
-        for row in pdf.itertuples(index=False):
-            i = kidx[(row.series, row.qi)]
-            g[i, row.fold] = np.asarray(row.g, dtype=float).reshape(kk, kk)
-            c[i, row.fold] = np.asarray(row.c, dtype=float)
-            yyv[i, row.fold] = row.yy
-            n[i, row.fold] = row.n_rows
-        gsum, csum, nsum = g.sum(axis=1), c.sum(axis=1), n.sum(axis=1)
-        rows = []
-        for m in range(kk):
-            sl = slice(0, m + 1)
-            sse, cnt = 0.0, 0.0
-            for f in range(folds):
-                ok = (n[:, f] > 0) & (nsum - n[:, f] > m + 1)
-                if not ok.any():
-                    continue
-                gt = (gsum - g[:, f])[ok][:, sl, sl] + 1e-9 * np.eye(m + 1)[None]
-                ct = (csum - c[:, f])[ok][:, sl]
-                beta = np.linalg.solve(gt, ct[:, :, None])[:, :, 0]
-                gf, cf = g[ok, f][:, sl, sl], c[ok, f][:, sl]
-                sse += float((yyv[ok, f] - 2 * np.einsum("bi,bi->b", beta, cf)
-                              + np.einsum("bi,bij,bj->b", beta, gf, beta)).sum())
-                cnt += float(n[ok, f].sum())
-            rows.append((pdf["cohort"].iloc[0], m, sse if cnt else None, int(cnt)))
-        return pd.DataFrame(rows, columns=["cohort", "n_pcs", "sse", "n"])
-
-    parts = per.groupBy("cohort").applyInPandas(run, schema)
-    return parts.groupBy("cohort", "n_pcs").agg(F.try_divide(F.sum("sse"), F.sum("n")).alias("residual"))
-
-
 def knee(curve: pd.DataFrame, default: int = DEFAULT_COMPONENTS) -> int:
     """Knee of a decreasing convex curve (x = n_pcs, y = residual): the point
     farthest below the chord after scaling both axes to [0, 1]; ``default``
@@ -217,14 +234,13 @@ def knee(curve: pd.DataFrame, default: int = DEFAULT_COMPONENTS) -> int:
 
 
 def choose_components(residuals: DataFrame, requested: DataFrame) -> DataFrame:
-    """(cohort, n_pcs, residuals...) → (cohort, n_pcs, chosen): the knee of
-    each cohort's curve where the requested number is -1 or absent."""
-    schema = T.StructType([T.StructField("cohort", T.StringType()), T.StructField("knee", T.IntegerType())])
+    """(cohort, n_pcs): the requested number of components (as many as there
+    are, if fewer), or the knee of the cohort's residual curve where that number is
+    -1 or absent."""
 
     def pick(pdf: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"cohort": [pdf["cohort"].iloc[0]], "knee": [knee(pdf)]})
+        return pd.DataFrame({"cohort": [pdf["cohort"].iloc[0]], "knee": [knee(pdf)], "most": [pdf["n_pcs"].max()]})
 
-    knees = residuals.groupBy("cohort").applyInPandas(pick, schema)
+    knees = residuals.groupBy("cohort").applyInPandas(pick, "cohort string, knee int, most int")
     return knees.join(requested, "cohort", "left").select(
-        "cohort", F.when(F.coalesce(F.col("requested"), F.lit(-1)) >= 0, F.col("requested"))
-        .otherwise(F.col("knee")).alias("n_pcs"), "knee")
+        "cohort", F.least("most", F.when(F.col("requested") >= 0, F.col("requested")).otherwise(F.col("knee"))).alias("n_pcs"))

@@ -107,8 +107,14 @@ def raw_signals(intens: DataFrame, platforms: DataFrame, manifest: DataFrame) ->
     """(sample_id, cohort, probe_id, design, channel, chrom, meth, unmeth,
     n_beads): one row per array and measured probe of its platform.  An
     absent address gives NULL signal and counts 0 beads; a type I probe
-    takes the smaller bead count of its two addresses."""
-    wanted = platforms.join(probe_addresses(manifest), "platform")
+    takes the smaller bead count of its two addresses.
+
+    There are only two platforms, so each platform's probes are split into parts and
+    every array meets each part: no task gets all arrays of a platform."""
+    parts = int(intens.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    probes = probe_addresses(manifest).withColumn("_part", F.pmod(F.xxhash64("probe_id"), F.lit(parts)).cast("int"))
+    arrays = platforms.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    wanted = arrays.join(probes, ["platform", "_part"])
     j = wanted.join(intens.select("sample_id", "address", "red", "green", "n_beads"),
                     ["sample_id", "address"], "left")
     in_channel = F.when(F.col("channel") == "Red", F.col("red")).when(F.col("channel") == "Grn", F.col("green"))

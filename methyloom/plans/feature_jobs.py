@@ -7,11 +7,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from methyloom.operators import cells as C
+from methyloom.operators import cohorts as H
 from methyloom.operators import grouped as G
 from methyloom.operators import neighbors as N
 from methyloom.operators import selection as S
 from methyloom.plans.matrix_jobs import CELLS_CTE, load_cells
-from methyloom.session import reuse_written
+from methyloom.session import cut_lineage, reuse_written
 from methyloom.sources.tables import read_table
 
 KNN_K = 5
@@ -33,25 +34,39 @@ def impute_knn(spark: SparkSession, root: str, k: int = KNN_K, orientation: str
     raise ValueError(f"unknown orientation {orientation!r}")
 
 
+def shared_cells(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """(cells, samples): the cleaned cells of the probes that every cohort names, and
+    all samples of the table."""
+    raw = read_table(spark, root, "beta_values")
+    return C.clean_cells(raw.join(H.shared_probes(raw), "probe_id", "left_semi")), C.sample_ids(raw)
+
+
 def impute_by_group(spark: SparkSession, root: str, t_probe: float = GROUP_THRESHOLD,
                     t_sample: float = GROUP_THRESHOLD) -> DataFrame:
     """Missingness filter and mean imputation within each disease group,
-    recombined on the probes every group kept."""
-    cells = load_cells(spark, root)
-    grid = G.group_grid(cells, G.sample_groups(read_table(spark, root, "pheno")))
+    recombined on the probes every group kept.  Only probes named in every
+    cohort take part, so a sample is never judged by another platform's probes."""
+    cells, samples = shared_cells(spark, root)
+    grid = G.group_grid(cells, G.sample_groups(read_table(spark, root, "pheno")), samples)
     kept, kept_probes = G.filter_missingness_by_group(grid, t_probe, t_sample)
     shared = G.probes_kept_by_every_group(kept_probes, grid)
     filled = G.impute_mean_by_group(kept)
     return filled.join(shared, "probe_id", "left_semi").select("grp", "sample_id", "probe_id", "beta")
 
 
-IMPUTE_BY_GROUP_SQL = f"""
-WITH {CELLS_CTE},
-allp AS (SELECT DISTINCT probe_id FROM cells),
+# Disease groups over the probes that every cohort names, in DuckDB.
+GROUPS_CTE = f"""
+{CELLS_CTE},
+allp AS (SELECT probe_id FROM beta_values GROUP BY probe_id
+         HAVING count(DISTINCT cohort) = (SELECT count(DISTINCT cohort) FROM beta_values)),
 gs AS (SELECT s.sample_id, split_part(p.disease, ',', 1) AS grp FROM samples s JOIN pheno p USING (sample_id)
        WHERE p.disease IS NOT NULL),
 gg AS (SELECT gs.grp, gs.sample_id, allp.probe_id, c.beta FROM gs CROSS JOIN allp
-       LEFT JOIN cells c ON c.sample_id = gs.sample_id AND c.probe_id = allp.probe_id),
+       LEFT JOIN cells c ON c.sample_id = gs.sample_id AND c.probe_id = allp.probe_id)
+"""
+
+IMPUTE_BY_GROUP_SQL = f"""
+WITH {GROUPS_CTE},
 pk AS (SELECT grp, probe_id FROM gg GROUP BY ALL HAVING avg(CASE WHEN beta IS NULL THEN 1.0 ELSE 0.0 END) < 0.05),
 sk AS (SELECT grp, sample_id FROM gg GROUP BY ALL HAVING avg(CASE WHEN beta IS NULL THEN 1.0 ELSE 0.0 END) < 0.05),
 shared AS (SELECT probe_id FROM pk GROUP BY probe_id HAVING count(DISTINCT grp) = (SELECT count(DISTINCT grp) FROM gg)),
@@ -62,20 +77,23 @@ WHERE probe_id IN (SELECT probe_id FROM shared)
 """
 
 
-def build_feature_matrix(cells: DataFrame, pheno: DataFrame, t_probe: float | None = None,
-                         t_sample: float | None = None, k: int = KNN_K, n: int | None = TOP_N,
+def build_feature_matrix(cells: DataFrame, pheno: DataFrame, samples: DataFrame | None = None,
+                         t_probe: float | None = None, t_sample: float | None = None, k: int = KNN_K, n: int | None = TOP_N,
                          by_group: bool = True) -> tuple[DataFrame, DataFrame]:
     """(matrix, ranked probes): filter, KNN-impute within each disease group
-    (or over all samples), keep the probes every group kept, then keep the
-    n most variable probes by mean absolute deviation."""
+    (or over all samples), keep the probes that every group kept and filled
+    completely, then keep the n most variable probes by mean absolute deviation.
+    ``samples`` (sample_id) adds samples of which ``cells`` holds nothing."""
     if by_group:
-        grid = G.group_grid(cells, G.sample_groups(pheno))
+        grid = G.group_grid(cells, G.sample_groups(pheno), samples)
     else:
-        grid = C.to_grid(cells).withColumn("grp", F.lit(""))
+        grid = C.to_grid(cells, samples).withColumn("grp", F.lit(""))
     kept, kept_probes = G.filter_missingness_by_group(grid, t_probe, t_sample)
     shared = G.probes_kept_by_every_group(kept_probes, grid)
     kept = kept.join(shared, "probe_id", "left_semi")
-    filled = N.knn_impute(kept, k, group="grp")
+    filled = cut_lineage(N.knn_impute(kept, k, group="grp"))
+    gaps = filled.where(F.col("beta").isNull()).select("probe_id").distinct()
+    filled = filled.join(gaps, "probe_id", "left_anti")
     ranked = S.select_top_mad(filled, n)
     matrix = filled.join(ranked.select("probe_id", "rank"), "probe_id").select(
         "sample_id", "probe_id", "beta", F.col("rank").cast("long"))
@@ -89,7 +107,8 @@ def impute_select_features(spark: SparkSession, root: str, n: int | None = TOP_N
     session and folder; the jobs built on the matrix read those tables."""
 
     def build(path: str) -> None:
-        matrix, ranked = build_feature_matrix(load_cells(spark, root), read_table(spark, root, "pheno"), n=n)
+        cells, samples = shared_cells(spark, root)
+        matrix, ranked = build_feature_matrix(cells, read_table(spark, root, "pheno"), samples, n=n)
         ranked.write.mode("overwrite").parquet(f"{path}/probes")
         spark.read.parquet(f"{path}/probes").join(
             matrix.drop("rank"), "probe_id").select("sample_id", "probe_id", "beta", "rank").write.mode(
@@ -160,5 +179,3 @@ def select_features_train_val(spark: SparkSession, root: str, n: int | None = TO
     chosen = grid.join(splits.where("split <> 'test'").select("sample_id"), "sample_id", "left_semi")
     filled = M.impute_mean(grid, chosen)
     return S.select_on_train_val(filled, splits, n)
-
-

@@ -41,6 +41,7 @@ def noob_corrected(spark: SparkSession, s: ScannerInputs) -> DataFrame:
     them."""
 
     def build(path: str) -> None:
+        s.stored()
         NZ.dye_balance(NZ.noob(s.intens, s.platforms, s.manifest), s.platforms, s.manifest).write.mode(
             "overwrite").parquet(path)
 
@@ -59,7 +60,7 @@ def normalize_noob(spark: SparkSession, root: str) -> DataFrame:
 def normalize_mixture_background(spark: SparkSession, root: str) -> DataFrame:
     """Per-array mixture-model background and dye correction; returns
     corrected signals with beta per array and probe."""
-    s = ScannerInputs(spark, root)
+    s = ScannerInputs(spark, root).stored()
     corrected = NZ.dye_balance(NZ.mixture_background(s.intens, s.platforms, s.manifest), s.platforms, s.manifest)
     return G.with_ratios(_signals_of(corrected, s)).select("sample_id", "probe_id", "meth", "unmeth", "beta")
 
@@ -111,91 +112,98 @@ def cohort_parameters(spark: SparkSession, root: str, arrays: DataFrame) -> Data
         F.coalesce(nan_null("sex_cutoff"), F.lit(-2.0)).alias("sex_cutoff"))
 
 
-def _funnorm_inputs(s: ScannerInputs, intens: DataFrame, k_max: int):
-    kept = s.intens.join(intens.select("sample_id").distinct(), "sample_id", "left_semi")  # not arrays that QC removed
-    summaries = FN.control_summaries(kept, s.platforms, s.manifest)
-    scores = FN.control_components(summaries, k_max)
-    series = FN.signal_series(_signals_of(intens, s))
-    quantiles = FN.quantile_table(series)
-    return scores, series, quantiles
+class ControlModel:
+    """Control components, signal quantiles and the chosen number of
+    components of a set of arrays, each stored once as a table.
+
+    ``corrected`` holds the arrays' background-corrected intensities.  The
+    components come from the raw intensities of the same arrays, so arrays that
+    quality control removed have no say in them."""
+
+    def __init__(self, s: ScannerInputs, corrected: DataFrame, arrays: DataFrame):
+        spark, path = s.spark, scratch_path(s.spark, "control-model")
+
+        def stored(df: DataFrame, name: str) -> DataFrame:
+            df.write.mode("overwrite").parquet(f"{path}/{name}")
+            return spark.read.parquet(f"{path}/{name}")
+
+        requested = cohort_parameters(spark, s.root, s.platforms).select("cohort", F.col("n_pcs").alias("requested"))
+        most = max(FN.MAX_COMPONENTS, requested.agg(F.max("requested")).first()[0] or 0)
+        raw = s.intens.join(arrays.select("sample_id"), "sample_id", "left_semi")
+        self.scores = stored(FN.control_components(FN.control_summaries(raw, s.platforms, s.manifest), most), "scores")
+        on_sex = s.manifest.where(F.col("chrom").isin("chrX", "chrY"))
+        sexes = Q.predict_sex(G.raw_signals(raw, s.platforms, on_sex), s.sexes()).select(
+            "sample_id", F.col("predicted").alias("sex"))
+        self.series = stored(FN.signal_series(_signals_of(corrected, s), sexes), "series")
+        self.quantiles = stored(FN.quantile_table(self.series), "quantiles")
+        self.sums = stored(FN.fold_sums(self.quantiles, self.scores), "sums")
+        self.residuals = stored(FN.cv_residuals(self.sums), "residuals")
+        self.n_pcs = FN.choose_components(self.residuals, requested)
+
+    def normalised(self) -> DataFrame:
+        """Signals (sample_id, cohort, probe_id, meth, unmeth) on the adjusted quantiles."""
+        adjusted = FN.adjusted_quantiles(self.quantiles, self.scores, self.sums, self.n_pcs)
+        mapped = FN.map_to_quantiles(self.series, adjusted)
+        return mapped.groupBy("sample_id", "cohort", "probe_id").agg(
+            F.max(F.when(F.col("series").endswith("_M"), F.col("value"))).alias("meth"),
+            F.max(F.when(F.col("series").endswith("_U"), F.col("value"))).alias("unmeth"))
 
 
 def choose_control_pcs(spark: SparkSession, root: str) -> DataFrame:
     """Cross-validated residual of each number of control components per
     cohort, with the number chosen (qc_params, or the knee when -1)."""
-    s = ScannerInputs(spark, root)
-    corrected = noob_corrected(spark, s)
-    k_max = FN.MAX_COMPONENTS
-    scores, _, quantiles = _funnorm_inputs(s, corrected, k_max)
-    path = scratch_path(spark, "control-pcs")
-    quantiles.write.mode("overwrite").parquet(f"{path}/quantiles")
-    residuals = FN.cv_residuals(spark.read.parquet(f"{path}/quantiles"), scores, k_max)
-    residuals.write.mode("overwrite").parquet(f"{path}/residuals")
-    residuals = spark.read.parquet(f"{path}/residuals")
-    requested = cohort_parameters(spark, root, s.platforms).select("cohort", F.col("n_pcs").alias("requested"))
-    chosen = FN.choose_components(residuals, requested)
-    return residuals.join(chosen.select("cohort", F.col("n_pcs").alias("chosen")), "cohort").select(
-        "cohort", F.col("n_pcs").cast("int"), "residual", (F.col("n_pcs") == F.col("chosen")).alias("chosen"))
-
-
-def _functional(spark: SparkSession, s: ScannerInputs, intens: DataFrame, n_pcs: DataFrame | None) -> DataFrame:
-    """Functionally normalised signals (sample_id, cohort, probe_id, meth,
-    unmeth) of the given corrected intensities."""
-    k_max = FN.MAX_COMPONENTS
-    scores, series, quantiles = _funnorm_inputs(s, intens, k_max)
-    path = scratch_path(spark, "funnorm")
-    quantiles.write.mode("overwrite").parquet(f"{path}/quantiles")
-    quantiles = spark.read.parquet(f"{path}/quantiles")
-    if n_pcs is None:
-        residuals = FN.cv_residuals(quantiles, scores, k_max)
-        requested = cohort_parameters(spark, s.root, s.platforms).select("cohort", F.col("n_pcs").alias("requested"))
-        n_pcs = FN.choose_components(residuals, requested).select("cohort", "n_pcs")
-    adjusted = FN.adjusted_quantiles(quantiles, scores, n_pcs, k_max)
-    mapped = FN.map_to_quantiles(series, adjusted)
-    return mapped.groupBy("sample_id", "cohort", "probe_id").agg(
-        F.max(F.when(F.col("series").endswith("_M"), F.col("value"))).alias("meth"),
-        F.max(F.when(F.col("series").endswith("_U"), F.col("value"))).alias("unmeth"))
+    s = ScannerInputs(spark, root).stored()
+    model = ControlModel(s, noob_corrected(spark, s), s.platforms)
+    return model.residuals.join(model.n_pcs.withColumnRenamed("n_pcs", "_chosen"), "cohort").select(
+        "cohort", "n_pcs", "residual", (F.col("n_pcs") == F.col("_chosen")).alias("chosen"))
 
 
 def normalize_functional(spark: SparkSession, root: str) -> DataFrame:
     """Functional normalisation of background-corrected signals, with the
     number of control components from qc_params or the residual knee."""
-    s = ScannerInputs(spark, root)
-    out = _functional(spark, s, noob_corrected(spark, s), None)
+    s = ScannerInputs(spark, root).stored()
+    out = ControlModel(s, noob_corrected(spark, s), s.platforms).normalised()
     return G.with_ratios(out, FUNNORM_OFFSET).select("sample_id", "probe_id", "meth", "unmeth", "beta")
 
 
 def route_a(spark: SparkSession, root: str, per_cohort_params: bool) -> DataFrame:
     """Raw intensities to a QC-filtered, functionally normalised beta dataset
-    (sample_id, probe_id, cohort, beta)."""
-    s = ScannerInputs(spark, root)
+    (sample_id, probe_id, cohort, beta).
+
+    Background and dye correction treat every array by itself, so the shared
+    corrected table serves here too; the arrays that quality control removes leave
+    before anything else is taken over a cohort, the failure shares of probes included."""
+    s = ScannerInputs(spark, root).stored()
     cells = s.stored_cells()
     params = cohort_parameters(spark, root, s.platforms)
+
+    def flags(some: DataFrame) -> DataFrame:
+        shares = Q.qc_shares(some)
+        return Q.flag_shares_by_cohort(shares, params) if per_cohort_params else Q.flag_shares(shares)
+
     if per_cohort_params:
-        flags = Q.flag_shares_by_cohort(Q.qc_shares(cells), params)
         sex = Q.predict_sex_by_cohort(cells, s.sexes(), params)
     else:
-        flags = Q.flag_shares(Q.qc_shares(cells))
         sex = Q.predict_sex(cells, s.sexes())
     inten = Q.intensity_outliers(cells)
     ctl = Q.control_outliers(G.control_summaries(s.intens, s.platforms, s.manifest))
-    issues = Q.array_issues(flags, sex, inten, ctl)
     path = scratch_path(spark, "route-a")
-    issues.write.mode("overwrite").parquet(f"{path}/issues")
-    flags.write.mode("overwrite").parquet(f"{path}/flags")
-    issues, flags = spark.read.parquet(f"{path}/issues"), spark.read.parquet(f"{path}/flags")
-    bad = issues.where(F.col("issue").isin(list(Q.REMOVING_ISSUES))).select("sample_id").distinct()
-    kept_intens = s.intens.join(bad, "sample_id", "left_anti")
-    corrected = NZ.dye_balance(NZ.noob(kept_intens, s.platforms, s.manifest), s.platforms, s.manifest)
-    normed = G.with_ratios(_functional(spark, s, corrected, None), FUNNORM_OFFSET)
+    Q.array_issues(flags(cells), sex, inten, ctl).write.mode("overwrite").parquet(f"{path}/issues")
+    bad = spark.read.parquet(f"{path}/issues").where(F.col("issue").isin(list(Q.REMOVING_ISSUES))).select("sample_id").distinct()
+    s.platforms.join(bad, "sample_id", "left_anti").select("sample_id").write.mode("overwrite").parquet(f"{path}/kept_arrays")
+    kept = spark.read.parquet(f"{path}/kept_arrays")
+    cells = cells.join(kept, "sample_id", "left_semi")
+    flags(cells).where(F.col("entity") == "probe").write.mode("overwrite").parquet(f"{path}/removed_probes")
+    bad_probes = spark.read.parquet(f"{path}/removed_probes").select("cohort", F.col("id").alias("probe_id")).distinct()
+    corrected = noob_corrected(spark, s).join(kept, "sample_id", "left_semi")
+    normed = G.with_ratios(ControlModel(s, corrected, kept).normalised(), FUNNORM_OFFSET)
     failed = cells.where(G.failed_cell()).select("sample_id", "probe_id", F.lit(True).alias("_failed"))
-    bad_probes = flags.where(F.col("entity") == "probe").select("cohort", F.col("id").alias("probe_id"))
     out = (normed.join(failed, ["sample_id", "probe_id"], "left")
            .join(bad_probes, ["cohort", "probe_id"], "left_anti")
            .select("sample_id", "probe_id", "cohort",
                    F.when(F.col("_failed").isNull(), F.col("beta")).alias("beta")))
-    out.write.mode("overwrite").partitionBy("cohort").parquet(f"{path}/dataset")
-    return spark.read.parquet(f"{path}/dataset").select("sample_id", "probe_id", F.col("cohort").cast("string"), "beta")
+    out.write.mode("overwrite").parquet(f"{path}/dataset")
+    return spark.read.parquet(f"{path}/dataset")
 
 
 def functional_norm_preprocess(spark: SparkSession, root: str) -> DataFrame:
@@ -212,7 +220,7 @@ def cohort_preprocess_fanout(spark: SparkSession, root: str) -> DataFrame:
 def mixture_bg_preprocess(spark: SparkSession, root: str, adjust_type2: bool = True) -> DataFrame:
     """Route B: mixture background and dye correction, signal QC filter,
     beta, optional type II adjustment and outlier masking; per cohort."""
-    s = ScannerInputs(spark, root)
+    s = ScannerInputs(spark, root).stored()
     cells = s.stored_cells()
     kept, dropped = Q.signal_route_qc(cells, G.control_summaries(s.intens, s.platforms, s.manifest))
     path = scratch_path(spark, "route-b")

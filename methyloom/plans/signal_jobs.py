@@ -27,6 +27,17 @@ class ScannerInputs:
         self.intens = G.intensities(self.files, self.records)
         self.platforms = G.array_platforms(self.intens, self.manifest)
 
+    def stored(self) -> ScannerInputs:
+        """These inputs with intensities and platforms written once as tables,
+        for jobs that use them in several branches."""
+        if not hasattr(self, "_kept"):
+            self._kept = scratch_path(self.spark, "scans")
+            self.intens.write.mode("overwrite").parquet(f"{self._kept}/intensities")
+            self.intens = self.spark.read.parquet(f"{self._kept}/intensities")
+            G.array_platforms(self.intens, self.manifest).write.mode("overwrite").parquet(f"{self._kept}/platforms")
+            self.platforms = self.spark.read.parquet(f"{self._kept}/platforms")
+        return self
+
     def signals(self) -> DataFrame:
         return G.raw_signals(self.intens, self.platforms, self.manifest)
 
@@ -311,7 +322,7 @@ SELECT sample_id, cohort, summary, value, z, outlier FROM cout
 
 def qc_tables(spark: SparkSession, root: str) -> tuple[ScannerInputs, DataFrame, DataFrame, DataFrame]:
     """(inputs, cells, failure flags, array issues)."""
-    s = ScannerInputs(spark, root)
+    s = ScannerInputs(spark, root).stored()
     cells = s.stored_cells()
     flags = Q.flag_shares(Q.qc_shares(cells))
     sex = Q.predict_sex(cells, s.sexes())
@@ -399,7 +410,7 @@ def qc_filter_signals(spark: SparkSession, root: str) -> DataFrame:
     """QC of the background-correction route: poor arrays dropped by cell
     quality, bisulfite control and distribution outliers, then poor probes;
     returns the kept signals."""
-    s = ScannerInputs(spark, root)
+    s = ScannerInputs(spark, root).stored()
     cells = s.stored_cells()
     kept, dropped = Q.signal_route_qc(cells, G.control_summaries(s.intens, s.platforms, s.manifest))
     return (cells.join(kept.select("sample_id"), "sample_id", "left_semi")

@@ -1,5 +1,6 @@
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from methyloom.operators import bmiq as B
@@ -65,28 +66,74 @@ def test_read_sheet_skips_title_lines(spark, tmp_path):
     assert out.columns == ["disease", "age"]
 
 
+def adjusted(spark, q: np.ndarray, x: np.ndarray, sex: list[str], k: int) -> np.ndarray:
+    """Adjusted quantiles of arrays with quantiles ``q`` and control scores ``x``."""
+    ids = [f"a{i:02d}" for i in range(len(q))]
+    quant = spark.createDataFrame([(a, "c1", "II_M", s, v.tolist()) for a, s, v in zip(ids, sex, q)],
+                                  "sample_id string, cohort string, series string, sex string, q array<double>")
+    scores = spark.createDataFrame([(a, "c1", v.tolist()) for a, v in zip(ids, x)],
+                                   "sample_id string, cohort string, scores array<double>")
+    n_pcs = spark.createDataFrame([("c1", k)], "cohort string, n_pcs int")
+    found = FN.adjusted_quantiles(quant, scores, FN.fold_sums(quant, scores), n_pcs).toPandas()
+    return np.stack(found.sort_values("sample_id")["adj"].to_numpy())
+
+
 def test_adjusted_quantiles_remove_control_explained_shift(spark):
     rng = np.random.default_rng(4)
-    n, nq, k = 12, 20, 3
+    n, nq = 12, 20
     base = np.linspace(100, 5000, nq)
     s1 = rng.normal(0, 1, n)
     s1 -= s1.mean()
     group = np.where(np.arange(n) < 6, 0.0, 300.0)  # a planted group effect unrelated to the controls
-    rows, score_rows = [], []
-    for i in range(n):
-        for q in range(nq):
-            rows.append((f"a{i}", "c1", "II_M", q, float(base[q] + 800 * s1[i] + group[i] * (q / nq))))
-        score_rows.append((f"a{i}", "c1", [float(s1[i]), 0.0, 0.0]))
-    quant = spark.createDataFrame(rows, "sample_id string, cohort string, series string, qi int, value double")
-    scores = spark.createDataFrame(score_rows, "sample_id string, cohort string, scores array<double>")
-    n_pcs = spark.createDataFrame([("c1", 1)], "cohort string, n_pcs int")
-    adj = FN.adjusted_quantiles(quant, scores, n_pcs, k).toPandas().sort_values("sample_id")
-    mat = np.array([a for a in adj["adj"]])
-    before = np.array([[base[q] + 800 * s1[i] + group[i] * (q / nq) for q in range(nq)] for i in range(n)])
+    before = base + 800 * s1[:, None] + group[:, None] * np.arange(nq) / nq
+    mat = adjusted(spark, before, np.stack([s1, np.zeros(n), np.zeros(n)], 1), ["any"] * n, 1)
     # The control-explained spread across arrays shrinks a lot ...
     assert mat.std(axis=0).mean() < 0.2 * before.std(axis=0).mean()
     # ... while the planted group difference survives.
-    top = nq - 1
-    ids = adj["sample_id"].str[1:].astype(int).to_numpy()
-    diff = mat[ids >= 6, top].mean() - mat[ids < 6, top].mean()
-    assert diff > 150
+    assert mat[6:, -1].mean() - mat[:6, -1].mean() > 150
+
+
+def test_difference_between_the_sexes_survives(spark):
+    """Men and women differ in a control component too, so one common model
+    would take the difference for a technical one."""
+    rng = np.random.default_rng(5)
+    n, nq = 20, 10
+    female = np.arange(n) < 10
+    x = np.stack([rng.normal(0, 0.2, n) + 2.0 * female], 1)
+    before = np.linspace(100, 5000, nq) + 400 * x + 3000.0 * female[:, None]
+    sexes = ["F" if f else "M" for f in female]
+    apart, together = adjusted(spark, before, x, sexes, 1), adjusted(spark, before, x, ["any"] * n, 1)
+
+    def gap(m):
+        return (m[female] - m[~female]).mean()
+
+    assert gap(apart) > 3000 and abs(gap(together)) < 500
+    assert apart[female].std(axis=0).max() < 1 and apart[~female].std(axis=0).max() < 1
+
+
+@pytest.mark.parametrize("asked,chosen", [(14, 14), (40, 16), (3, 3)])
+def test_any_requested_number_of_components_is_chosen(spark, asked, chosen):
+    residuals = spark.createDataFrame([("c1", m, 1.0 / (m + 1)) for m in range(17)], "cohort string, n_pcs int, residual double")
+    requested = spark.createDataFrame([("c1", asked)], "cohort string, requested int")
+    assert [r.n_pcs for r in FN.choose_components(residuals, requested).collect()] == [chosen]
+
+
+def test_cross_validated_residual_finds_the_planted_components(spark):
+    rng = np.random.default_rng(6)
+    x = rng.normal(0, 1, (40, 5))
+    q = 1000 + (x[:, :2] @ rng.normal(0, 100, (2, 8))) + rng.normal(0, 1, (40, 8))
+    quant = spark.createDataFrame([(f"a{i}", "c1", "II_M", "any", v.tolist()) for i, v in enumerate(q)],
+                                  "sample_id string, cohort string, series string, sex string, q array<double>")
+    scores = spark.createDataFrame([(f"a{i}", "c1", v.tolist()) for i, v in enumerate(x)],
+                                   "sample_id string, cohort string, scores array<double>")
+    got = {r.n_pcs: r.residual for r in FN.cv_residuals(FN.fold_sums(quant, scores)).collect()}
+    assert got[0] > got[1] > 50 * got[2] and got[2] < 2 and len(got) == 6
+    folds = {f"a{i}": r.f for i, r in enumerate(spark.createDataFrame([(f"a{i}",) for i in range(40)], "s string").select(
+        F.pmod(F.xxhash64("s"), F.lit(FN.FOLDS)).alias("f")).collect())}
+    fold = np.array([folds[f"a{i}"] for i in range(40)])
+    errors = []
+    for f in set(fold):
+        one = np.column_stack([np.ones(40), x[:, :2]])
+        w = np.linalg.lstsq(one[fold != f], q[fold != f], rcond=None)[0]
+        errors.append((q[fold == f] - one[fold == f] @ w) ** 2)
+    assert abs(got[2] - np.concatenate(errors).mean()) < 1e-6
