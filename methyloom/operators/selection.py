@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from methyloom.functions.arrays import in_order
+
 
 def probe_mad(cells: DataFrame) -> DataFrame:
     """Mean absolute deviation about the probe mean over observed cells (not
@@ -70,11 +72,8 @@ def feature_vectors(matrix: DataFrame) -> DataFrame:
     One sample's vector is bounded by the probe count of the array design."""
     n_probes = matrix.select("probe_id").distinct().agg(F.count("*").alias("_n"))
     per = matrix.groupBy("sample_id").agg(
-        F.map_from_entries(F.collect_list(F.struct(F.col("rank").cast("int"), F.col("beta").cast("double"))))
-        .alias("_m"))
-    return per.crossJoin(F.broadcast(n_probes)).select(
-        "sample_id",
-        F.transform(F.sequence(F.lit(1), F.col("_n").cast("int")), lambda i: F.element_at("_m", i)).alias("features"))
+        F.collect_list(F.struct(F.col("rank").alias("place"), F.col("beta").cast("double").alias("value"))).alias("_p"))
+    return per.crossJoin(F.broadcast(n_probes)).select("sample_id", in_order(F.col("_p"), F.col("_n"), "double").alias("features"))
 
 
 def probe_correlations(cells: DataFrame) -> DataFrame:

@@ -102,3 +102,14 @@ def select_covariates(sheet: DataFrame, keep: list[str], renames: dict[str, str]
     wanted = [k for k in keys if k in sheet.columns] + [c for c in keep if c in sheet.columns and c not in keys]
     wanted = [c for c in wanted if not c.startswith("Unnamed:")]
     return sheet.select(*[F.col(f"`{c}`").alias(renames.get(c, c)) for c in wanted])
+
+
+def format_sheet(sheet: DataFrame, keys: dict[str, str], include: dict[str, str | None]) -> DataFrame:
+    """The key columns and the included covariates of a sheet under new names (None
+    keeps a name), in the order given.  All other columns go, such as the nameless
+    index that spreadsheets add.  A column that the sheet lacks is an error."""
+    wanted = keys | include
+    lacking = [c for c in wanted if c not in sheet.columns]
+    if lacking:
+        raise ValueError(f"the sheet has no column {', '.join(map(repr, lacking))}")
+    return sheet.select(*[F.col("`" + c.replace("`", "``") + "`").alias(new or c) for c, new in wanted.items()])

@@ -10,7 +10,7 @@ from methyloom.operators import sheets as SH
 from methyloom.operators.cells import clean_cells
 from methyloom.session import scratch_path
 from methyloom.sources.landing import landed_basenames
-from methyloom.sources.tables import read_table
+from methyloom.sources.tables import read_table, read_text_sheet
 
 # Landed basenames in DuckDB: plain scanner files only, suffix removed.
 LANDED_CTE = """
@@ -168,3 +168,14 @@ p AS (SELECT *, regexp_extract(basename, '[^/]*$') AS name FROM pheno)
 SELECT p.name AS sample_id, p.disease, s.geo_accession AS AccNum, s.age AS Age, s.gender AS Sex
 FROM p JOIN s ON p.name = s.geo_accession || '_' || s.sentrix_id || '_' || s.sentrix_position
 """
+
+
+def read_custom_sheet(spark: SparkSession, path: str, header_line: int = 1, include: dict[str, str | None] | None = None) -> DataFrame:
+    """A clinical CSV with title lines above its header as a formatted sheet: accession
+    and disease, and the chosen covariates under new names.  Ages are numbers, all
+    else stays text.  The sheet is written as a table."""
+    include = {"age": "Age", "gender": "Sex", "tissue": None, "sentrix_id": None} if include is None else include
+    sheet = SH.format_sheet(read_text_sheet(spark, path, header_line), {"geo_accession": "AccNum", "disease_state": "disease"}, include)
+    if "Age" in sheet.columns:
+        sheet = sheet.withColumn("Age", F.col("Age").cast("double"))
+    return _write_and_read(spark, sheet, "custom-sheet")

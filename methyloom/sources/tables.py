@@ -6,7 +6,9 @@ the same code runs on a test folder or on the production warehouse path.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import csv
+
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 TABLES = (
     "beta_values", "pheno", "manifest", "clock_coefs", "cell_refs", "qc_params",
@@ -34,3 +36,18 @@ def read_sheet(spark: SparkSession, path: str, header_line: int = 0) -> DataFram
     lines = spark.read.text(path).rdd.zipWithIndex()
     kept = lines.filter(lambda t: t[1] >= header_line).map(lambda t: t[0].value)
     return spark.read.csv(kept, header=True, inferSchema=True, nullValue="NA")
+
+
+def read_text_sheet(spark: SparkSession, path: str, header_line: int = 0) -> DataFrame:
+    """A clinical sheet, one CSV file with ``header_line`` title lines above its header, with
+    every column as text.  Quoted fields may hold commas, quotes and line breaks.  Empty
+    fields and `NA` are NULL; all other text is unchanged.
+
+    Because of the line breaks one task reads the file; a sheet has one row per sample."""
+    names = next(csv.reader([row.value for row in spark.read.text(path).take(header_line + 1)][header_line:]))
+    columns = [f"_c{i}" for i in range(len(names))]
+    rows = spark.read.csv(path, schema=", ".join(f"{c} string" for c in columns), multiLine=True, quote='"', escape='"',
+                          ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    numbered = rows.withColumn("_row", F.monotonically_increasing_id())  # counts the rows of a single file from 0
+    return numbered.where(F.col("_row") > header_line).select(
+        *[F.when(~F.col(c).isin("", "NA"), F.col(c)).alias(name) for c, name in zip(columns, names)])

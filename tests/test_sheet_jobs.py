@@ -34,3 +34,16 @@ def test_listing_junk_changes_nothing(spark):
     a, _ = SH.geo_sample_sheet(geo, landed_basenames(files))
     b, _ = SH.geo_sample_sheet(geo, landed_basenames(files.unionByName(junk)))
     assert sorted(a.collect()) == sorted(b.collect())
+
+
+def test_custom_sheet_keeps_text_as_it_is(spark, tmp_path):
+    """A made-up sheet: title lines, a nameless index, and fields with commas, quotes,
+    spaces and line breaks."""
+    path = tmp_path / "sheet.csv"
+    path.write_text('Sheet 7\nexported, by hand\n,geo_accession,disease_state,age,gender,site.a\n'
+                    '0,007,"glioma, ""late""\nrelapse", 40.5,M ,x\n1,007,NA,,"",é\n1,007,NA,,"",é\n')
+    got = J.read_custom_sheet(spark, str(path), 2, {"age": "Age", "gender": "Sex", "site.a": None}).collect()
+    assert got[0].asDict() == {"AccNum": "007", "disease": 'glioma, "late"\nrelapse', "Age": 40.5, "Sex": "M ", "site.a": "x"}
+    assert [tuple(r) for r in got[1:]] == [("007", None, None, None, "é")] * 2
+    with pytest.raises(ValueError, match="no column 'smoker'"):
+        J.read_custom_sheet(spark, str(path), 2, {"smoker": None})
