@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,7 @@ from methyloom.sources.tables import read_table
 SEQUENCE = 2048
 BATCH = 512  # sequences in a record batch
 FILE_TOKENS = 16_000_000
-KNOWN_PIECES = 300_000  # encoded pieces that a task remembers
+KNOWN_PIECES = 1_000_000  # encoded pieces that a Python worker remembers, some 200 bytes each
 # A piece is a run of white space with the word after it.  Byte-level encoders of
 # this kind always split where white space follows a word, so pieces can be
 # encoded one by one, and each distinct piece only once.
@@ -46,21 +47,31 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        added = [re.escape(x.content) for x in self.tokenizer.get_added_tokens_decoder().values()]
+        self.added = re.compile("|".join(added) or "(?!)")
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 2**16 else "<u4")
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text, as bytes of little-endian integers."""
+        """The ids of each text, as bytes of little-endian integers.  Texts that spell
+        out a special token are encoded in one go, because it may stand inside a word."""
         if len(self.known) > KNOWN_PIECES:
             self.known = {}
-        pieces = [PIECE.findall(x) for x in texts]
+        whole = {i for i, x in enumerate(texts) if self.added.search(x)}
+        pieces = [[] if i in whole else PIECE.findall(x) for i, x in enumerate(texts)]
         new = list({x for some in pieces for x in some if x not in self.known})
         for at in range(0, len(new), 2000):
             some = new[at : at + 2000]
             for x, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
                 self.known[x] = np.array(found.ids, self.kind).tobytes()
-        return [b"".join(map(self.known.__getitem__, some)) for some in pieces]
+        return [np.array(self.tokenizer.encode(texts[i], add_special_tokens=False).ids, self.kind).tobytes() if i in whole
+                else b"".join(map(self.known.__getitem__, some)) for i, some in enumerate(pieces)]
+
+
+@lru_cache(1)
+def encoder_of(path: str) -> Encoder:
+    """The encoder of a Python worker, which its tasks share with all pieces they know."""
+    return Encoder(path)
 
 
 class SequenceFile:
@@ -117,7 +128,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int | Non
     as often as they occur.  An empty table makes no file.
     """
     def write(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, file, number = Encoder(tokenizer), None, 0
+        encoder, file, number = encoder_of(tokenizer), None, 0
         end = b"" if end_id is None else np.array([end_id], encoder.kind).tobytes()
 
         def listing():

@@ -1,11 +1,13 @@
 import os
 import random
+import zlib
 
 import numpy as np
 from tokenizers import Tokenizer
 
 from methyloom.llm import tokens
 from methyloom.session import scratch_path
+from tests.conftest import data_root
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
@@ -23,7 +25,6 @@ def test_files_hold_what_the_library_encodes(spark, monkeypatch):
     files = tokens.write_tokens(df, scratch_path(spark, "tokens-test"), PATH, length=64)
     got = sorted(tokens.read_documents(files).collect(), key=lambda r: r.start)
     plain = Tokenizer.from_file(PATH)
-    plain.encode_special_tokens = True
     start = 0
     for (doc, text), row in zip(sorted(rows, key=lambda r: (r[0] is not None, r[0])), got, strict=True):
         ids = plain.encode(text or "", add_special_tokens=False).ids + [0]
@@ -37,3 +38,14 @@ def test_files_hold_what_the_library_encodes(spark, monkeypatch):
 def test_empty_table(spark):
     df = spark.createDataFrame([], "id long, text string")
     assert tokens.read_documents(tokens.write_tokens(df, scratch_path(spark, "tokens-test"), PATH)).collect() == []
+
+
+def test_all_documents(spark):
+    root = data_root("sf0.001")
+    docs = sorted((r.doc_id, r.text or "") for r in spark.read.parquet(root + "/documents.parquet").collect())
+    got = {r.doc_id: r for r in tokens.token_files(spark, root).collect()}
+    plain, start = Tokenizer.from_file(PATH), 0
+    for doc, text in docs:
+        ids = np.array([*plain.encode(text, add_special_tokens=False).ids, 0], "<u4")
+        assert (got[doc].start, got[doc].n_tokens, got[doc].ids_crc32) == (start, len(ids), zlib.crc32(ids.tobytes()))
+        start += len(ids)
