@@ -16,6 +16,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import islice
 
 import numpy as np
@@ -33,7 +34,7 @@ LITERAL = "\udc81"  # stands for that very character where a text contains it
 UNIT = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 FILTER = 2**20
 BATCH = 2_000_000  # letters of text that are cut together
-KNOWN_WORDS = 100_000  # filtered words that a task remembers
+KNOWN_WORDS = 250_000  # filtered words that a Python worker remembers, some 500 bytes each
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -215,19 +216,26 @@ class PieceModel:
         return b"".join(map(self.texts.__getitem__, ids))[1:]
 
 
+@lru_cache(1)
+def model_of(path: str, temperature: float) -> PieceModel:
+    """The model of a Python worker, which its tasks share with all words they filtered."""
+    return PieceModel(path, temperature)
+
+
 def _columns(part: pa.RecordBatch, *but: str) -> dict:
     return {n: c for n, c in zip(part.schema.names, part.columns) if n not in but}
 
 
-def encode_pieces(docs: DataFrame, model: str, temperature: float = 0.3, seed: int = 0) -> DataFrame:
+def encode_pieces(docs: DataFrame, model: str, temperature: float = 0.3, seed: int = 0, check: bool = False) -> DataFrame:
     """Add ``pieces``, a sampled segmentation of ``text``, to documents (id, text, ...).
+    With ``check``, decode them again on the spot and add ``lossless``: whether that gives the text.
 
     ``seed`` gives another segmentation of every row.  Null texts have null pieces,
     empty ones none.  Rows with equal ids and texts are cut alike; a null id is
-    an id like any other.  A column named ``pieces`` is replaced.
+    an id like any other.  Columns of the same names are replaced.
     """
     def encode(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = PieceModel(model, temperature)
+        pieces = model_of(model, temperature)
         for part in parts:
             texts, keys = part["text"].to_pylist(), part["_key"].to_numpy().astype(np.uint64)
             for some in batches([x or "" for x in texts], BATCH):
@@ -236,10 +244,15 @@ def encode_pieces(docs: DataFrame, model: str, temperature: float = 0.3, seed: i
                 absent = pa.array([x is None for x in texts[some]])
                 lists = pa.ListArray.from_arrays(offsets, pa.array(ids), mask=absent)
                 own = _columns(part.slice(some.start, some.stop - some.start), "_key")
-                yield pa.RecordBatch.from_arrays([*own.values(), lists], names=[*own, "pieces"])
+                new = {"pieces": lists}
+                if check:
+                    cuts = zip(texts[some], np.append(0, ends[:-1]).tolist(), ends.tolist())
+                    new["lossless"] = pa.array([not x or pieces.decode(ids[a:b].tolist()) == x.encode() for x, a, b in cuts])
+                yield pa.RecordBatch.from_arrays([*own.values(), *new.values()], names=[*own, *new])
 
-    docs = in_small_batches(docs).drop("pieces")
-    schema = T.StructType([*docs.schema.fields, T.StructField("pieces", T.ArrayType(T.IntegerType()))])
+    added = [T.StructField("pieces", T.ArrayType(T.IntegerType()))] + [T.StructField("lossless", T.BooleanType())] * check
+    docs = in_small_batches(docs).drop(*(f.name for f in added))
+    schema = T.StructType([*docs.schema.fields, *added])
     return docs.withColumn("_key", F.xxhash64("id", F.lit(seed))).mapInArrow(encode, schema)
 
 
@@ -262,5 +275,4 @@ def sampled_pieces(spark: SparkSession, root: str, model: str | None = None) ->
     """Sampled pieces of all documents, and whether they decode to the text."""
     model = model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     docs = read_table(spark, root, "documents").select(F.col("doc_id").alias("id"), "text")
-    found = decode_pieces(encode_pieces(docs, model), model)
-    return found.select(F.col("id").alias("doc_id"), "pieces", F.col("text").eqNullSafe(F.col("decoded")).alias("lossless"))
+    return encode_pieces(docs, model, check=True).select(F.col("id").alias("doc_id"), "pieces", "lossless")

@@ -30,6 +30,7 @@ def test_every_sample_decodes_to_the_text(spark):
     got = decode_pieces(encode_pieces(df, PATH), PATH).collect()
     assert len(got) == len(rows) and all(r.decoded == r.text for r in got)
     assert all(plain.decode(r.pieces) == r.text for r in got if r.text and MARK not in r.text and "\x00" not in r.text)
+    assert encode_pieces(df, PATH, check=True).where("lossless").count() == len(rows)
     again = {(r.id, r.text): r.pieces for r in encode_pieces(df.repartition(2), PATH).collect()}
     assert again == {(r.id, r.text): r.pieces for r in got}
     other = {r.id: r.pieces for r in encode_pieces(df, PATH, seed=1).collect()}
