@@ -27,6 +27,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window, functions as F, types as T
 
+from methyloom.functions.arrays import dot
 from methyloom.functions.stats import safe_log2
 
 N_QUANTILES = 200
@@ -79,10 +80,6 @@ def control_summaries(intens: DataFrame, platforms: DataFrame, manifest: DataFra
                               lambda s: F.array(s["r"], s["g"]))).alias("features"))
 
 
-def dot(a, b):
-    return F.aggregate(F.zip_with(a, b, lambda p, q: p * q), F.lit(0.0), lambda total, v: total + v)
-
-
 def control_components(summaries: DataFrame, k: int) -> DataFrame:
     """(sample_id, cohort, scores): scores on the cohort's k leading control
     components, or on as many as there are features.  NULL features count as the
