@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window, functions as F
 
-from methyloom.functions.special import f_sf
+from methyloom.functions.special import t_test_p
 
 
 def probe_association(cells: DataFrame, samples: DataFrame) -> DataFrame:
@@ -38,14 +36,7 @@ def probe_association(cells: DataFrame, samples: DataFrame) -> DataFrame:
     error = F.sqrt(F.greatest(F.col("ry") - F.col("slope") * F.col("rxy"), F.lit(0.0)) / F.col("df") / F.col("rx"))
     s = s.withColumn("std_error", F.when(sound, error)).withColumn("t_stat", F.try_divide("slope", "std_error"))
 
-    @F.pandas_udf("double")
-    def tail(t: pd.Series, df: pd.Series) -> pd.Series:
-        out, ok = np.full(len(t), np.nan), t.notna().to_numpy()
-        if ok.any():
-            out[ok] = f_sf(t.to_numpy()[ok] ** 2, np.ones(ok.sum()), df.to_numpy()[ok].astype(float))
-        return pd.Series(out)
-
-    s = s.withColumn("p_value", F.nanvl(tail("t_stat", "df"), F.lit(None).cast("double")))
+    s = s.withColumn("p_value", t_test_p(F.col("t_stat"), F.col("df")))
     # One row per probe of the array design.
     tests = F.count("p_value").over(Window.partitionBy())
     place = F.row_number().over(Window.orderBy(F.asc_nulls_last("p_value"), "probe_id"))

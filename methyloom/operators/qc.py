@@ -7,10 +7,11 @@ taken over the small per-array tables, never over the cells.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from methyloom.functions import text as T
 from methyloom.functions.stats import safe_log2
+from methyloom.operators.cells import nan_to_null
 from methyloom.operators.signals import DETECTION_CUTOFF, MIN_BEADS
 
 ISSUE_DETECTION = "detection p-value"
@@ -85,17 +86,35 @@ def flag_shares_by_cohort(shares: DataFrame, params: DataFrame) -> DataFrame:
 
 
 def recorded_sex(geo_sheet: DataFrame, file_map: DataFrame, clinical: DataFrame) -> DataFrame:
-    """(name, recorded_raw) linking array names to the sex on their sheets:
+    """(key, kind, recorded_raw): the sex on the sheets, by ``sheet_key``."""
+    return recorded_value(geo_sheet, file_map, clinical, F.col("gender"), F.col("gender"))
+
+
+def recorded_age(geo_sheet: DataFrame, file_map: DataFrame, clinical: DataFrame) -> DataFrame:
+    """(key, kind, recorded_raw): the age in years on the sheets, by ``sheet_key``.  Tumour
+    projects record it in days."""
+    return recorded_value(geo_sheet, file_map, clinical, nan_to_null("age"), nan_to_null("age_at_diagnosis") / 365.25)
+
+
+def sheet_key(name: str = "sample_id") -> list[Column]:
+    """The columns key and kind that link an array name to the sheets."""
+    series = F.col(name).startswith("GSM")
+    return [F.when(series, F.substring_index(name, "_", 1)).otherwise(F.col(name)).alias("key"),
+            F.when(series, "geo").otherwise("tcga").alias("kind")]
+
+
+def recorded_value(geo_sheet: DataFrame, file_map: DataFrame, clinical: DataFrame, on_geo: Column, on_clinical: Column) -> DataFrame:
+    """(key, kind, recorded_raw) linking array names to a value on their sheets:
     public-series names through the accession before the first `_`,
     tumour-project names through the file manifest to the patient."""
-    geo = (geo_sheet.groupBy("geo_accession").agg(F.max("gender").alias("recorded_raw"))
+    geo = (geo_sheet.groupBy("geo_accession").agg(F.max(on_geo).alias("recorded_raw"))
            .withColumnRenamed("geo_accession", "key").withColumn("kind", F.lit("geo")))
     fm = file_map.select(
         F.when(F.col("file_name").endswith(T.GREEN_SUFFIX) | F.col("file_name").endswith(T.RED_SUFFIX),
                F.substring("file_name", F.lit(1), F.length("file_name") - F.lit(len(T.GREEN_SUFFIX)))).alias("key"),
         T.patient_of("cases").alias("patient")).where(F.col("key").isNotNull())
     fm = fm.groupBy("key").agg(F.max("patient").alias("patient"))
-    clin = clinical.groupBy("bcr_patient_barcode").agg(F.max("gender").alias("recorded_raw"))
+    clin = clinical.groupBy("bcr_patient_barcode").agg(F.max(on_clinical).alias("recorded_raw"))
     tcga = (fm.join(clin, fm.patient == clin.bcr_patient_barcode).select("key", "recorded_raw")
             .withColumn("kind", F.lit("tcga")))
     return geo.unionByName(tcga)
@@ -128,10 +147,7 @@ def predict_sex(signals: DataFrame, sexes: DataFrame, cutoff: float = -2.0, sd_m
         cut, mult = F.lit(cutoff), F.lit(sd_mult)
     xy = xy.withColumn("_cut", cut).withColumn("_mult", mult)
     pred = xy.withColumn("predicted", F.when(F.col("xy_diff") < F.col("_cut"), F.lit("F")).otherwise(F.lit("M")))
-    key = F.when(F.col("sample_id").startswith("GSM"), F.substring_index("sample_id", "_", 1)).otherwise(
-        F.col("sample_id"))
-    pred = pred.withColumn("key", key).withColumn("kind", F.when(F.col("sample_id").startswith("GSM"), "geo")
-                                                  .otherwise("tcga"))
+    pred = pred.select("*", *sheet_key())
     joined = pred.join(sexes, ["key", "kind"], "left").withColumn("recorded", T.encode_sex("recorded_raw"))
     stats = joined.groupBy("cohort", "predicted").agg(F.avg("xy_diff").alias("_mu"),
                                                       F.stddev_samp("xy_diff").alias("_sd"))

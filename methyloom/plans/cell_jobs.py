@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from methyloom.operators import cellmix as X
 from methyloom.operators import cells as C
+from methyloom.operators.panels import marker_panel
 from methyloom.plans.matrix_jobs import load_cells
 from methyloom.session import scratch_path
 from methyloom.sources.tables import read_table
@@ -56,3 +57,20 @@ def deconvolve_reference_free(spark: SparkSession, root: str, k: int = 7, rounds
     proportions, profiles = reference_free(load_cells(spark, root), k, rounds, path)
     profiles.write.mode("overwrite").parquet(f"{path}/profiles")
     return proportions
+
+
+def sorted_panel_cell_counts(spark: SparkSession, root: str, n: int = 50) -> DataFrame:
+    """Cell-type proportions of the blended tubes against a panel built from the sorted
+    ones.  The panel is written as a reference table."""
+    tubes = read_table(spark, root, "blend_samples").select("sample_id", F.col("sorted_type").alias("cell_type"))
+    raw = read_table(spark, root, "blend_betas")
+    path, is_sorted = scratch_path(spark, "sorted-panel"), F.col("cell_type").isNotNull()
+    marker_panel(C.clean_cells(raw), tubes.where(is_sorted), "sorted_tubes", n).write.parquet(f"{path}/panel")
+    profiles = X.panel_profiles(spark.read.parquet(f"{path}/panel"), "sorted_tubes")
+    types = tubes.where(is_sorted).select("cell_type").distinct()
+    blends = C.sample_ids(raw).join(tubes.where(~is_sorted), "sample_id", "left_semi")
+    cells = C.clean_cells(raw.join(profiles, "probe_id", "left_semi"))
+    found = X.estimate_cell_counts(cells, blends, profiles, types.count())
+    # Without any marker there is no estimate, but every blend still has its rows.
+    return blends.crossJoin(types).join(found, ["sample_id", "cell_type"], "left").select(
+        "sample_id", "cell_type", "proportion", F.coalesce("n_markers", F.lit(0)).cast("long").alias("n_markers"))

@@ -17,11 +17,12 @@ from methyloom.sources.tables import read_table
 
 class ScannerInputs:
     """The scanner tables of one folder and the signal tables built on them.
-    Attributes are lazy DataFrames; nothing runs until an action."""
+    Attributes are lazy DataFrames; nothing runs until an action.  With ``files``, some
+    rows of the landing listing, only their arrays take part."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, files: DataFrame | None = None):
         self.spark, self.root = spark, root
-        self.files = read_table(spark, root, "idat_files")
+        self.files = read_table(spark, root, "idat_files") if files is None else files
         self.records = read_table(spark, root, "idat_records")
         self.manifest = read_table(spark, root, "manifest")
         self.intens = G.intensities(self.files, self.records)
@@ -55,10 +56,14 @@ class ScannerInputs:
             self._stored = self.spark.read.parquet(path)
         return self._stored
 
+    def sheets(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+        return tuple(read_table(self.spark, self.root, t) for t in ("geo_sheet", "tcga_file_map", "tcga_clinical"))
+
     def sexes(self) -> DataFrame:
-        r = self.spark, self.root
-        return Q.recorded_sex(read_table(*r, "geo_sheet"), read_table(*r, "tcga_file_map"),
-                              read_table(*r, "tcga_clinical"))
+        return Q.recorded_sex(*self.sheets())
+
+    def ages(self) -> DataFrame:
+        return Q.recorded_age(*self.sheets())
 
 
 # Scanner tables in DuckDB: complete arrays, intensities, array platform and

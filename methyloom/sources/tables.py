@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 TABLES = (
     "beta_values", "pheno", "manifest", "clock_coefs", "cell_refs", "qc_params",
     "idat_files", "idat_records", "geo_sheet", "tcga_clinical", "tcga_file_map",
+    "blend_samples", "blend_betas", "rescan_arrays", "rescan_records",
 )
 
 
