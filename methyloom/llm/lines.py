@@ -4,8 +4,8 @@ Lines are compared as sets of words by an exact similarity join.  The words of a
 are put in order, rarest first.  Two sets that are similar enough must share one of
 their first few words (prefix filter), be of like size (length filter), and have
 enough words left after the shared one (positional filter).  A bitmap of each set
-gives one more lower bound on their difference.  What passes is verified on the full
-sets.
+gives one more lower bound on their difference; long sets have a second, larger one,
+since they fill the first.  What passes is verified on the full sets.
 
 Of all earlier lines that pass for a line, the likeliest is verified first; the
 others only if that fails.  A line with thousands of near-copies thus needs few pairs.
@@ -26,8 +26,10 @@ from methyloom.sources.tables import read_table
 
 SLOTS = 2**20  # counters of word frequencies; rare words may share one
 PLACE = ("id", "spot")  # spot: checksum of the text << 31 | line number
-LINES = ("id long, spot long, one long, two long, size int, prefix array<long>, bits_a long, bits_b long")
-ENTRIES = "token long, at int, size int, bits_a long, bits_b long, id long, spot long"
+BITS = ("bits_a", "bits_b", "bits_c", "bits_d", "bits_e")  # bitmaps of 96 and of 192 bits
+AT_ONCE = 200_000  # lines by token that are compared in one go
+LONG = 40  # words of the longest lines without the second bitmap
+LINES = "id long, spot long, one long, two long, size int, prefix array<long>, " + ", ".join(f"{b} long" for b in BITS)
 PAIRS = "id long, spot long, other_id long, other_spot long, more boolean"
 
 
@@ -84,6 +86,9 @@ def _summaries(docs: DataFrame, levels, percent: int) -> DataFrame:
                 bit, low = np.uint64(1) << (slot & np.uint64(63)), slot < 64
                 one, two = np.add.reduceat(hashed, heads), np.add.reduceat(mix(hashed), heads)
                 bits = [np.bitwise_xor.reduceat(np.where(x, bit, np.uint64(0)), heads) for x in (low, ~low)]
+                slot = mix(hashed) % np.uint64(192)
+                bit = np.where(np.repeat(size > LONG, size), np.uint64(1) << (slot & np.uint64(63)), np.uint64(0))
+                bits += [np.bitwise_xor.reduceat(np.where(slot >> np.uint64(6) == i, bit, np.uint64(0)), heads) for i in range(3)]
                 first = np.where(100 * size < percent * (size + 1), 0, size - -(-percent * size // 100) + 1)
                 inside = np.arange(len(token)) - np.repeat(heads, size) < np.repeat(first, size)
                 offsets = np.append(0, np.cumsum(first))
@@ -92,57 +97,83 @@ def _summaries(docs: DataFrame, levels, percent: int) -> DataFrame:
                     [pa.array(ids[own]), pa.array(tags[own] << 31 | number), *(pa.array(x.view(np.int64)) for x in (one, two)),
                      pa.array(size.astype(np.int32)), pa.ListArray.from_arrays(offsets.astype(np.int32), token[inside]),
                      *(pa.array(x.view(np.int64)) for x in bits)],
-                    names=["id", "spot", "one", "two", "size", "prefix", "bits_a", "bits_b"])
+                    names=["id", "spot", "one", "two", "size", "prefix", *BITS])
 
     return docs.mapInArrow(read, LINES)
 
 
-def _candidates(percent: int, every: bool):
-    """Earlier lines that may be similar, for each line among those that share a
-    token: the likeliest one, or all."""
+def _likeliest(percent: int):
+    """For each line among those that share a token, the earlier one that is likeliest
+    to be similar.  The lines of a token come by size, so that each is compared
+    with those of like size only."""
     def compare(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest = None
+        held, rows, enough = [], 0, AT_ONCE
         for part in parts:
-            table = pa.Table.from_batches([part] if rest is None else [rest, part]).combine_chunks()
+            held.append(part)
+            rows += len(part)
+            if rows < enough:
+                continue
+            table = pa.Table.from_batches(held).combine_chunks()
             token = table["token"].to_numpy()
-            whole = int(np.searchsorted(token, token[-1])) if len(token) else 0
-            rest = table.slice(whole).combine_chunks().to_batches()[0] if whole < len(token) else None
+            whole = int(np.searchsorted(token, token[-1]))  # the last token may go on
             if whole:
-                yield from pairs(table.slice(0, whole))
-        if rest is not None:
-            yield from pairs(pa.Table.from_batches([rest]))
-
-    def pairs(table: pa.Table) -> Iterator[pa.RecordBatch]:
-        token, at, size, low, high, id_, spot = (table[c].to_numpy() for c in ("token", "at", "size", "bits_a", "bits_b", "id", "spot"))
+                yield pairs(table.slice(0, whole))
+            held, rows = table.slice(whole).combine_chunks().to_batches(), len(token) - whole
+            enough = max(AT_ONCE, 2 * rows)
+        if rows:
+            yield pairs(pa.Table.from_batches(held).combine_chunks())
+
+    def pairs(table: pa.Table) -> pa.RecordBatch:
+        token, at, size, id_, spot = (table[c].to_numpy() for c in ("token", "at", "size", "id", "spot"))
+        bits = [table[c].to_numpy().view(np.uint64) for c in BITS]  # of signed numbers NumPy counts the bits of the absolute value
+        apart = lambda some, a, b: sum(np.bitwise_count(x[a] ^ x[b]).astype(np.int64) for x in some)
+        size, at = size.astype(np.int64), at.astype(np.int64)
         inside = np.arange(len(token)) - np.maximum.accumulate(np.where(np.diff(token, prepend=token[0] - 1) != 0, np.arange(len(token)), 0))
         best, other, passed = np.full(len(token), -1, np.int64), np.full(len(token), -1), np.zeros(len(token), np.int32)
-        live, lag, found = np.flatnonzero(inside >= 1), 1, []
+        live, lag = np.flatnonzero(inside >= 1), 1
         while len(live):
+            live = live[100 * size[live - lag] >= percent * size[live]]  # what follows is smaller still
             a, b = live - lag, live
-            both = size[a].astype(np.int64) + size[b]
+            both = size[a] + size[b]
             common = -(-percent * both // (100 + percent))  # words that similar sets of these sizes share
-            room = 1 + np.minimum(size[a] - at[a], size[b] - at[b]) - 1 + np.minimum(at[a], at[b])
-            apart = np.bitwise_count(low[a] ^ low[b]) + np.bitwise_count(high[a] ^ high[b]).astype(np.int64)
-            margin = both - 2 * common - apart
-            good = (margin >= 0) & (room >= common) & (100 * np.minimum(size[a], size[b]) >= percent * np.maximum(size[a], size[b]))
-            a, b, margin = a[good], b[good], margin[good]
-            passed[b] += 1
-            if every:
-                found.append((b, a))
-            better = margin > best[b]
-            best[b[better]], other[b[better]] = margin[better], a[better]
+            margin = both - 2 * common
+            good = np.flatnonzero(margin >= apart(bits[:2], a, b))
+            a, b, common, margin = a[good], b[good], common[good], margin[good]
+            far = np.maximum(apart(bits[:2], a, b), np.where(size[a] > LONG, apart(bits[2:], a, b), 0))
+            good = (margin >= far) & (np.minimum(size[a] - at[a], size[b] - at[b]) + np.minimum(at[a], at[b]) >= common)
+            a, b, margin = a[good], b[good], (margin - far)[good]
+            ahead = (id_[a] < id_[b]) | ((id_[a] == id_[b]) & (spot[a] < spot[b]))
+            for first, later, near in ((a[ahead], b[ahead], margin[ahead]), (b[~ahead], a[~ahead], margin[~ahead])):
+                passed[later] += 1
+                better = near > best[later]
+                best[later[better]], other[later[better]] = near[better], first[better]
             lag += 1
             live = live[inside[live] >= lag]
-        if not every:
-            b = np.flatnonzero(other >= 0)
-            found = [(b, other[b])]
-        for b, a in found:
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (id_[b], spot[b], id_[a], spot[a], passed[b] > 1)],
-                                             names=["id", "spot", "other_id", "other_spot", "more"])
+        b = np.flatnonzero(other >= 0)
+        a = other[b]
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in (id_[b], spot[b], id_[a], spot[a], passed[b] > 1)],
+                                          names=["id", "spot", "other_id", "other_spot", "more"])
 
     return compare
 
 
+def _all_likely(entries: DataFrame, open_: DataFrame, percent: int) -> DataFrame:
+    """Every earlier line that may be similar, for the lines in ``open_`` only."""
+    asked = written(entries.join(open_, list(PLACE)), "line-asked").alias("b")  # few, so their real size should count
+    col = lambda side, name: F.col(f"{side}.{name}")
+    apart = lambda names: sum((F.bit_count(col("a", c).bitwiseXOR(col("b", c))) for c in names), F.lit(0))
+    size_a, size_b = col("a", "size"), col("b", "size")
+    both = size_a + size_b
+    margin = both - 2 * F.ceil(percent * both / (100 + percent) - 1e-9)
+    likely = ((col("a", "token") == col("b", "token"))
+              & (100 * F.least(size_a, size_b) >= percent * F.greatest(size_a, size_b))
+              & (apart(BITS[:2]) <= margin)
+              & ((F.least(size_a, size_b) <= LONG) | (apart(BITS[2:]) <= margin))
+              & (F.struct(*(col("a", c) for c in PLACE)) < F.struct(*(col("b", c) for c in PLACE))))
+    return entries.alias("a").join(asked, likely).select(
+        "b.id", "b.spot", col("a", "id").alias("other_id"), col("a", "spot").alias("other_spot")).distinct()
+
+
 def _verified(docs: DataFrame, pairs: DataFrame, levels, percent: int) -> DataFrame:
     """The pairs whose full word sets are similar enough."""
     wanted = pairs.select(*PLACE).union(pairs.select("other_id", "other_spot")).distinct()
@@ -200,21 +231,19 @@ def remove_similar_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     levels = docs.sparkSession.sparkContext.broadcast(word_levels(keyed))
     lines = _summaries(keyed, levels, percent)  # read twice, which is cheaper than to store it
     first = F.min(F.struct(*PLACE)).alias("first")
-    sets = written(lines.groupBy("one", "two").agg(first, *(F.first(c).alias(c) for c in ("size", "prefix", "bits_a", "bits_b"))), "line-first")
+    sets = written(lines.groupBy("one", "two").agg(first, *(F.first(c).alias(c) for c in ("size", "prefix", *BITS))), "line-first")
     repeated = (lines.select(*PLACE, "one", "two").join(sets.select("one", "two", "first"), ["one", "two"])
                 .where(F.struct(*PLACE) > F.col("first")).select(*PLACE))
 
-    entries = sets.select(F.posexplode("prefix").alias("at", "token"), "size", "bits_a", "bits_b", "first.id", "first.spot").select(
-        F.col("token").bitwiseAND(F.lit(2**40 - 1)).alias("token"), "at", "size", "bits_a", "bits_b", "id", "spot")
-    together = lambda df: df.repartition("token").sortWithinPartitions("token", *PLACE)
-    likely = written(together(entries).mapInArrow(_candidates(percent, every=False), PAIRS), "line-pairs")
+    entries = sets.select(F.posexplode("prefix").alias("at", "token"), "size", *BITS, "first.id", "first.spot").withColumn(
+        "token", F.col("token").bitwiseAND(F.lit(2**40 - 1)))
+    together = entries.repartition("token").sortWithinPartitions("token", "size")
+    likely = written(together.mapInArrow(_likeliest(percent), PAIRS), "line-pairs")
     similar = written(_verified(keyed, likely.drop("more").distinct(), levels, percent), "line-similar")
 
     # Lines whose likeliest partner failed although others passed the filters.
     open_ = written(likely.where("more").select(*PLACE).distinct().join(similar, list(PLACE), "left_anti"), "line-open")
-    tokens = entries.join(open_, list(PLACE)).select("token").distinct()
-    others = together(entries.join(tokens, "token", "left_semi")).mapInArrow(_candidates(percent, every=True), PAIRS)
-    others = written(others.join(open_, list(PLACE)).drop("more").distinct(), "line-others")
+    others = written(_all_likely(entries, open_, percent), "line-others")
     similar = similar.union(_verified(keyed, others, levels, percent))
 
     # Lines equal to a removed one are later than it, so they are in ``repeated``.

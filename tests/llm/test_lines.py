@@ -51,3 +51,14 @@ def test_short_lines_take_part(spark):
 
 def test_empty_table(spark):
     assert remove_similar_lines(spark.createDataFrame([], "id long, text string")).collect() == []
+
+
+def test_every_pair_at_the_limit_is_found(spark):
+    word = lambda i, j: f"w{i}x{j}"  # 22 of 26 words shared by lines of 24, and 90 of 110 by lines of 100
+    rows = []
+    for i in range(600):
+        n, shared = (24, 22) if i % 2 else (100, 90)
+        rows.append((i, " ".join(word(i, j) for j in range(n))))
+        rows.append((i + 1000, " ".join(word(i, j) for j in range(n - shared, 2 * n - shared))))
+    got = remove_similar_lines(spark.createDataFrame(rows, "id long, text string")).collect()
+    assert {r.id for r in got if not r.text} == {i + 1000 for i in range(600)}
