@@ -81,6 +81,12 @@ def test_knn_impute_matches_brute_force(spark, prefilter):
             assert abs(r.beta - w) < 1e-9
 
 
+def test_cells_are_not_copied_for_every_sample_block(spark):
+    df = spark.createDataFrame(to_long(small_grid()), "sample_id string, probe_id string, beta double")
+    plan = N.pair_sums(df, sample_block=4)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate" not in plan
+
+
 def brute_knn(x, k, metric):
     n = x.shape[0]
     out = {}
