@@ -81,6 +81,33 @@ def test_knn_impute_matches_brute_force(spark, prefilter):
             assert abs(r.beta - w) < 1e-9
 
 
+@pytest.mark.parametrize("listed", [30, 100])
+def test_knn_impute_takes_turns_when_donor_lists_are_too_long(spark, listed):
+    x = small_grid()
+    df = spark.createDataFrame(to_long(x), "sample_id string, probe_id string, beta double")
+    got = {(r.sample_id, r.probe_id): r.beta for r in N.knn_impute(df, k=3, prefilter=1, listed=listed).collect()}
+    want = brute_knn_fill(x, 3)
+    assert len(got) == x.size
+    for (s, p), beta in got.items():
+        w = want[int(s[1:]), int(p[1:])]
+        assert beta is None if np.isnan(w) else abs(beta - w) < 1e-9
+
+
+def test_knn_impute_needs_no_rows_for_gaps_and_shuffles_cells_once(spark):
+    """Samples come as a list of their own; s004 has no cell at all."""
+    x = small_grid()
+    observed = spark.createDataFrame([r for r in to_long(x) if r[2] is not None], "sample_id string, probe_id string, beta double")
+    samples = spark.createDataFrame([(f"s{i:03d}",) for i in range(len(x))], "sample_id string")
+    filled = N.knn_impute(observed, k=3, samples=samples)
+    want = brute_knn_fill(x, 3)
+    got = {(r.sample_id, r.probe_id): r.beta for r in filled.collect()}
+    assert len(got) == x.shape[0] * (x.shape[1] - 1)  # nobody names the probe p005
+    for (s, p), beta in got.items():
+        w = want[int(s[1:]), int(p[1:])]
+        assert beta is None if np.isnan(w) else abs(beta - w) < 1e-9
+    assert "Exchange hashpartitioning" not in filled._jdf.queryExecution().executedPlan().toString()
+
+
 def test_cells_are_not_copied_for_every_sample_block(spark):
     df = spark.createDataFrame(to_long(small_grid()), "sample_id string, probe_id string, beta double")
     plan = N.pair_sums(df, sample_block=4)._jdf.queryExecution().optimizedPlan().toString()
