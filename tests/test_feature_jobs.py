@@ -191,3 +191,13 @@ def test_feature_vectors_order(spark):
     got = {r.sample_id: r.features for r in S.feature_vectors(df).collect()}
     assert got["a"] == [0.2, 0.1]
     assert got["b"] == [0.5, None]
+
+
+def joins_on_probes(df) -> list[str]:
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    return [line for line in plan.splitlines() if "Join" in line and "probe_id" in line]
+
+
+def test_exact_distances_of_candidates_copy_no_cells(spark):
+    df = spark.createDataFrame(to_long(np.random.default_rng(4).uniform(0, 1, (9, 6))), "sample_id string, probe_id string, beta double")
+    assert not joins_on_probes(N.approx_knn_graph(df, 2))
