@@ -201,3 +201,8 @@ def joins_on_probes(df) -> list[str]:
 def test_exact_distances_of_candidates_copy_no_cells(spark):
     df = spark.createDataFrame(to_long(np.random.default_rng(4).uniform(0, 1, (9, 6))), "sample_id string, probe_id string, beta double")
     assert not joins_on_probes(N.approx_knn_graph(df, 2))
+
+
+def test_spectral_scores_copy_no_cells(spark):
+    df = spark.createDataFrame(to_long(np.random.default_rng(4).uniform(0, 1, (9, 6))), "sample_id string, probe_id string, beta double")
+    assert not joins_on_probes(S.select_spectral(df, N.knn_graph(df, 2), None))
