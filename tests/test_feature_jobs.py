@@ -206,3 +206,9 @@ def test_exact_distances_of_candidates_copy_no_cells(spark):
 def test_spectral_scores_copy_no_cells(spark):
     df = spark.createDataFrame(to_long(np.random.default_rng(4).uniform(0, 1, (9, 6))), "sample_id string, probe_id string, beta double")
     assert not joins_on_probes(S.select_spectral(df, N.knn_graph(df, 2), None))
+
+
+def test_spectral_selection_keeps_as_many_probes_as_asked(spark):
+    df = spark.createDataFrame(to_long(np.random.default_rng(4).uniform(0, 1, (5, 9))), "sample_id string, probe_id string, beta double")
+    knn = N.knn_graph(df, 2)
+    assert [S.select_spectral(df, knn, n).count() for n in (None, 7, 2)] == [9, 7, 2]
