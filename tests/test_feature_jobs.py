@@ -3,7 +3,9 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from methyloom.operators import blocks as B
 from methyloom.operators import neighbors as N
 from methyloom.operators import selection as S
 from methyloom.plans import feature_jobs as J
@@ -212,3 +214,20 @@ def test_spectral_selection_keeps_as_many_probes_as_asked(spark):
     df = spark.createDataFrame(to_long(np.random.default_rng(4).uniform(0, 1, (5, 9))), "sample_id string, probe_id string, beta double")
     knn = N.knn_graph(df, 2)
     assert [S.select_spectral(df, knn, n).count() for n in (None, 7, 2)] == [9, 7, 2]
+
+
+def test_feature_vectors_move_packed_cells(spark):
+    """Cells leave a task packed by sample, not one by one; gaps, unknown samples and NaN come through."""
+    rng = np.random.default_rng(4)
+    x = rng.random((7, 300))
+    x[2, 5], x[3] = np.nan, np.nan
+    rows = [(None if i == 6 else f"s{i}", f"p{j:03d}", None if i == 3 else float(x[i, j]), j + 1)
+            for j in rng.permutation(300).tolist() for i in range(7) if (i, j) != (1, 8)]
+    df = spark.createDataFrame(rows, "sample_id string, probe_id string, beta double, rank long").repartition(3).cache()
+    packed = B.gathered(df.select("sample_id", F.col("rank").alias("place"), F.col("beta").alias("value")), ["sample_id"])
+    assert packed.count() <= 3 * 7
+    assert "collect_list" not in S.feature_vectors(df)._jdf.queryExecution().optimizedPlan().toString()
+    got = {r.sample_id: r.features for r in S.feature_vectors(df).collect()}
+    assert len(got) == 7 and got["s3"] == [None] * 300
+    assert got["s1"] == [None if j == 8 else x[1, j] for j in range(300)]
+    assert np.isnan(got["s2"][5]) and got["s2"][6] == x[2, 6] and got[None] == list(x[6])
