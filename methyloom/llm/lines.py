@@ -4,8 +4,8 @@ Lines are compared as sets of words by an exact similarity join.  The words of a
 are put in order, rarest first.  Two sets that are similar enough must share one of
 their first few words (prefix filter), be of like size (length filter), and have
 enough words left after the shared one (positional filter).  A bitmap of each set
-gives one more lower bound on their difference; long sets have a second, larger one,
-since they fill the first.  What passes is verified on the full sets.
+gives one more lower bound on their difference.  Short sets store it folded to half its
+size, which they don't fill.  What passes is verified on the full sets.
 
 Of all earlier lines that pass for a line, the likeliest is verified first; the
 others only if that fails.  A line with thousands of near-copies thus needs few pairs.
@@ -26,10 +26,10 @@ from methyloom.sources.tables import read_table
 
 SLOTS = 2**20  # counters of word frequencies; rare words may share one
 PLACE = ("id", "spot")  # spot: checksum of the text << 31 | line number
-BITS = ("bits_a", "bits_b", "bits_c", "bits_d", "bits_e")  # bitmaps of 96 and of 192 bits
+BITS = ("bits_a", "bits_b", "bits_c")  # a bitmap of 192 bits, or of 96
 AT_ONCE = 200_000  # lines by token that are compared in one go
-LONG = 40  # words of the longest lines without the second bitmap
-LINES = "id long, spot long, one long, two long, size int, prefix array<long>, " + ", ".join(f"{b} long" for b in BITS)
+LONG = 40  # words of the longest lines whose bitmap is folded
+LINES = "id long, spot long, one long, two long, size int, prefix array<int>, " + ", ".join(f"{b} long" for b in BITS)
 PAIRS = "id long, spot long, other_id long, other_spot long, more boolean"
 
 
@@ -70,6 +70,13 @@ def line_sets(texts: list[bytes], levels: np.ndarray):
     return doc[heads], above[heads] - np.searchsorted(breaks, begins)[doc[heads]], heads, token
 
 
+def folded(bits: list[np.ndarray]) -> list[np.ndarray]:
+    """The bitmap of 96 bits in which both halves of one of 192 bits are laid over each other."""
+    a, b, c = bits
+    half = np.uint64(32)
+    return [a ^ (b >> half | c << half), (b ^ c >> half) & np.uint64(2**32 - 1), np.zeros_like(c)]
+
+
 def _summaries(docs: DataFrame, levels, percent: int) -> DataFrame:
     """Size, first words and bitmaps of every line with a word.  Sets so small that one
     more word makes them too different resemble only equal sets; they get no first words."""
@@ -82,20 +89,18 @@ def _summaries(docs: DataFrame, levels, percent: int) -> DataFrame:
                     continue
                 size = np.diff(np.append(heads, len(token)))
                 hashed = mix(token.view(np.uint64))
-                slot = hashed % np.uint64(96)
-                bit, low = np.uint64(1) << (slot & np.uint64(63)), slot < 64
                 one, two = np.add.reduceat(hashed, heads), np.add.reduceat(mix(hashed), heads)
-                bits = [np.bitwise_xor.reduceat(np.where(x, bit, np.uint64(0)), heads) for x in (low, ~low)]
-                slot = mix(hashed) % np.uint64(192)
-                bit = np.where(np.repeat(size > LONG, size), np.uint64(1) << (slot & np.uint64(63)), np.uint64(0))
-                bits += [np.bitwise_xor.reduceat(np.where(slot >> np.uint64(6) == i, bit, np.uint64(0)), heads) for i in range(3)]
+                slot = hashed % np.uint64(192)
+                bit = np.uint64(1) << (slot & np.uint64(63))
+                bits = [np.bitwise_xor.reduceat(np.where(slot >> np.uint64(6) == i, bit, np.uint64(0)), heads) for i in range(3)]
+                bits = [np.where(size > LONG, x, y) for x, y in zip(bits, folded(bits))]
                 first = np.where(100 * size < percent * (size + 1), 0, size - -(-percent * size // 100) + 1)
                 inside = np.arange(len(token)) - np.repeat(heads, size) < np.repeat(first, size)
                 offsets = np.append(0, np.cumsum(first))
                 own = doc + some.start
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(ids[own]), pa.array(tags[own] << 31 | number), *(pa.array(x.view(np.int64)) for x in (one, two)),
-                     pa.array(size.astype(np.int32)), pa.ListArray.from_arrays(offsets.astype(np.int32), token[inside]),
+                     pa.array(size.astype(np.int32)), pa.ListArray.from_arrays(offsets.astype(np.int32), token[inside].astype(np.int32)),
                      *(pa.array(x.view(np.int64)) for x in bits)],
                     names=["id", "spot", "one", "two", "size", "prefix", *BITS])
 
@@ -126,6 +131,7 @@ def _likeliest(percent: int):
     def pairs(table: pa.Table) -> pa.RecordBatch:
         token, at, size, id_, spot = (table[c].to_numpy() for c in ("token", "at", "size", "id", "spot"))
         bits = [table[c].to_numpy().view(np.uint64) for c in BITS]  # of signed numbers NumPy counts the bits of the absolute value
+        small = [np.where(size > LONG, x, y) for x, y in zip(folded(bits), bits)]
         apart = lambda some, a, b: sum(np.bitwise_count(x[a] ^ x[b]).astype(np.int64) for x in some)
         size, at = size.astype(np.int64), at.astype(np.int64)
         inside = np.arange(len(token)) - np.maximum.accumulate(np.where(np.diff(token, prepend=token[0] - 1) != 0, np.arange(len(token)), 0))
@@ -137,13 +143,15 @@ def _likeliest(percent: int):
             both = size[a] + size[b]
             common = -(-percent * both // (100 + percent))  # words that similar sets of these sizes share
             margin = both - 2 * common
-            good = np.flatnonzero(margin >= apart(bits[:2], a, b))
-            a, b, common, margin = a[good], b[good], common[good], margin[good]
-            far = np.maximum(apart(bits[:2], a, b), np.where(size[a] > LONG, apart(bits[2:], a, b), 0))
+            far = apart(small[:2], a, b)
+            good = np.flatnonzero(margin >= far)
+            a, b, common, margin, far = a[good], b[good], common[good], margin[good], far[good]
+            far = np.where(size[a] > LONG, apart(bits, a, b), far)
             good = (margin >= far) & (np.minimum(size[a] - at[a], size[b] - at[b]) + np.minimum(at[a], at[b]) >= common)
             a, b, margin = a[good], b[good], (margin - far)[good]
             ahead = (id_[a] < id_[b]) | ((id_[a] == id_[b]) & (spot[a] < spot[b]))
-            for first, later, near in ((a[ahead], b[ahead], margin[ahead]), (b[~ahead], a[~ahead], margin[~ahead])):
+            behind = ~ahead & ((id_[a] != id_[b]) | (spot[a] != spot[b]))  # two words of a line may have one token
+            for first, later, near in ((a[ahead], b[ahead], margin[ahead]), (b[behind], a[behind], margin[behind])):
                 passed[later] += 1
                 better = near > best[later]
                 best[later[better]], other[later[better]] = near[better], first[better]
@@ -161,14 +169,13 @@ def _all_likely(entries: DataFrame, open_: DataFrame, percent: int) -> DataFrame
     """Every earlier line that may be similar, for the lines in ``open_`` only."""
     asked = written(entries.join(open_, list(PLACE)), "line-asked").alias("b")  # few, so their real size should count
     col = lambda side, name: F.col(f"{side}.{name}")
-    apart = lambda names: sum((F.bit_count(col("a", c).bitwiseXOR(col("b", c))) for c in names), F.lit(0))
+    apart = sum((F.bit_count(col("a", c).bitwiseXOR(col("b", c))) for c in BITS), F.lit(0))
     size_a, size_b = col("a", "size"), col("b", "size")
     both = size_a + size_b
     margin = both - 2 * F.ceil(percent * both / (100 + percent) - 1e-9)
     likely = ((col("a", "token") == col("b", "token"))
               & (100 * F.least(size_a, size_b) >= percent * F.greatest(size_a, size_b))
-              & (apart(BITS[:2]) <= margin)
-              & ((F.least(size_a, size_b) <= LONG) | (apart(BITS[2:]) <= margin))
+              & (((size_a > LONG) != (size_b > LONG)) | (apart <= margin))  # only bitmaps of one size compare
               & (F.struct(*(col("a", c) for c in PLACE)) < F.struct(*(col("b", c) for c in PLACE))))
     return entries.alias("a").join(asked, likely).select(
         "b.id", "b.spot", col("a", "id").alias("other_id"), col("a", "spot").alias("other_spot")).distinct()
@@ -235,8 +242,7 @@ def remove_similar_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     repeated = (lines.select(*PLACE, "one", "two").join(sets.select("one", "two", "first"), ["one", "two"])
                 .where(F.struct(*PLACE) > F.col("first")).select(*PLACE))
 
-    entries = sets.select(F.posexplode("prefix").alias("at", "token"), "size", *BITS, "first.id", "first.spot").withColumn(
-        "token", F.col("token").bitwiseAND(F.lit(2**40 - 1)))
+    entries = sets.select(F.posexplode("prefix").alias("at", "token"), "size", *BITS, "first.id", "first.spot")
     together = entries.repartition("token").sortWithinPartitions("token", "size")
     likely = written(together.mapInArrow(_likeliest(percent), PAIRS), "line-pairs")
     similar = written(_verified(keyed, likely.drop("more").distinct(), levels, percent), "line-similar")

@@ -1,7 +1,10 @@
 import random
 import re
 
-from methyloom.llm.lines import remove_similar_lines
+import numpy as np
+import pyarrow as pa
+
+from methyloom.llm.lines import BITS, _likeliest, folded, remove_similar_lines
 
 
 def brute(rows, percent=80):
@@ -62,3 +65,25 @@ def test_every_pair_at_the_limit_is_found(spark):
         rows.append((i + 1000, " ".join(word(i, j) for j in range(n - shared, 2 * n - shared))))
     got = remove_similar_lines(spark.createDataFrame(rows, "id long, text string")).collect()
     assert {r.id for r in got if not r.text} == {i + 1000 for i in range(600)}
+
+
+def test_folding_a_bitmap_halves_its_slots():
+    rng = np.random.default_rng(3)
+    slots = [rng.choice(10_000, 60, replace=False) for _ in range(2)]
+    bits = []
+    for some in slots:
+        whole = 0
+        for slot in some % 192:
+            whole ^= 1 << int(slot)
+        bits.append([np.array([whole >> 64 * i & 2**64 - 1], np.uint64) for i in range(3)])
+        small = 0
+        for slot in some % 96:
+            small ^= 1 << int(slot)
+        assert [int(x[0]) for x in folded(bits[-1])] == [small & 2**64 - 1, small >> 64, 0]
+
+
+def test_a_line_does_not_resemble_itself():
+    row = {"token": 7, "at": 0, "size": 9, "id": 1, "spot": 5} | dict.fromkeys(BITS, 0)
+    part = pa.RecordBatch.from_pylist([row, row | {"at": 1}])
+    found = pa.Table.from_batches(_likeliest(80)(iter([part])))
+    assert found.num_rows == 0
